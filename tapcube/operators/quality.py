@@ -134,7 +134,7 @@ def duplicate_taps_removed(inputs: TapInputs, days: Days = None) -> DataFrame:
     as the merge itself is), and a second, tiny one sums them per day and
     channel, so the matched rows are computed once.
     """
-    matched = matched_taps(inputs, days)
+    matched = matched_taps(inputs, days, merge_lookups=False)
     copies = matched.groupBy(*matched.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         copies.groupBy(schemas.DAY_COLUMN, "transaction_source")

@@ -53,14 +53,13 @@ def successful_taps(taps: DataFrame, days: Days = None) -> DataFrame:
     return filter_service_days(filter_successful(taps), days)
 
 
-def assignments_for_days(assignments: DataFrame, days: Days = None) -> DataFrame:
-    """Distinct (day, raw body number, route) assignments, for ``days`` only."""
+def assignments_for_days(assignments: DataFrame, days: Days = None, merge: bool = True) -> DataFrame:
+    """(day, raw body number, route) assignments for ``days`` only, distinct if ``merge``."""
     a = assignments.select("tanggal_realisasi", "bus_body_no", "rute_realisasi")
     if days is not None:
         a = a.where(F.col("tanggal_realisasi").isin(sorted(set(days))))
-    return a.where(
-        F.col("tanggal_realisasi").isNotNull() & F.col("bus_body_no").isNotNull()
-    ).distinct()
+    a = a.where(F.col("tanggal_realisasi").isNotNull() & F.col("bus_body_no").isNotNull())
+    return a.distinct() if merge else a
 
 
 def join_bus_assignment(taps: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -81,34 +80,28 @@ def join_bus_assignment(taps: DataFrame, assignments: DataFrame) -> DataFrame:
     return taps.join(a, cond, "left").drop("_a_day", "_a_body")
 
 
-def join_station_corridor(taps: DataFrame, shelters: DataFrame) -> DataFrame:
+def join_station_corridor(taps: DataFrame, shelters: DataFrame, merge: bool = True) -> DataFrame:
     """Attach ``route_code``: the corridor of the tapped station, by exact name.
 
     A station on two corridors gives two rows.  The lookup's own corridor
     name is not used; names come from the route lookup.
     """
-    s = (
-        shelters.select(
-            F.col("shelter_name_var").alias("_s_name"),
-            F.col("corridor_code").alias("route_code"),
-        )
-        .where(F.col("_s_name").isNotNull())
-        .distinct()
-    )
+    s = shelters.select(
+        F.col("shelter_name_var").alias("_s_name"),
+        F.col("corridor_code").alias("route_code"),
+    ).where(F.col("_s_name").isNotNull())
+    s = s.distinct() if merge else s
     return taps.join(s, taps["shelter_name_var"] == s["_s_name"], "left").drop("_s_name")
 
 
-def name_routes(df: DataFrame, routes: DataFrame) -> DataFrame:
+def name_routes(df: DataFrame, routes: DataFrame, merge: bool = True) -> DataFrame:
     """Attach ``route_name`` from the route lookup by exact ``route_code``.
 
     Serves both channels.  A code absent from the lookup keeps its code with a
     NULL name; a code listed with two names gives two rows.
     """
-    r = (
-        routes.select(F.col("route_code").alias("_r_code"), "route_name")
-        .where(F.col("_r_code").isNotNull())
-        .distinct()
-    )
+    r = routes.select(F.col("route_code").alias("_r_code"), "route_name").where(F.col("_r_code").isNotNull())
+    r = r.distinct() if merge else r
     return df.join(r, df["route_code"] == r["_r_code"], "left").drop("_r_code")
 
 
@@ -187,30 +180,41 @@ def union_channels(bus: DataFrame, station: DataFrame) -> DataFrame:
     return bus.unionByName(station)
 
 
-def matched_bus_taps(inputs: TapInputs, days: Days = None) -> DataFrame:
+def matched_bus_taps(inputs: TapInputs, days: Days = None, merge_lookups: bool = True) -> DataFrame:
     """Successful bus taps of ``days`` with route codes, before naming and merging."""
     days = None if days is None else sorted(set(days))
     taps = successful_taps(inputs.bus_taps, days)
-    return conform_bus_taps(join_bus_assignment(taps, assignments_for_days(inputs.assignments, days)))
+    assignments = assignments_for_days(inputs.assignments, days, merge_lookups)
+    return conform_bus_taps(join_bus_assignment(taps, assignments))
 
 
-def matched_station_taps(inputs: TapInputs, days: Days = None) -> DataFrame:
+def matched_station_taps(inputs: TapInputs, days: Days = None, merge_lookups: bool = True) -> DataFrame:
     """Successful station taps of ``days`` with corridor codes, before naming and merging."""
     days = None if days is None else sorted(set(days))
     taps = successful_taps(inputs.station_taps, days)
-    return conform_station_taps(join_station_corridor(taps, inputs.shelters))
+    return conform_station_taps(join_station_corridor(taps, inputs.shelters, merge_lookups))
 
 
-def matched_taps(inputs: TapInputs, days: Days = None, channels: Iterable[str] | None = None) -> DataFrame:
-    """Both channels matched and named, before equal rows are merged."""
+def matched_taps(
+    inputs: TapInputs,
+    days: Days = None,
+    channels: Iterable[str] | None = None,
+    merge_lookups: bool = True,
+) -> DataFrame:
+    """Both channels matched and named, before equal rows are merged.
+
+    With ``merge_lookups`` repeated lookup rows are dropped before the joins;
+    the merged unified rows are the same either way, but without it every
+    repeat yields its own matched row, as counting the merge's work needs.
+    """
     channels = set(channels or (schemas.BUS_SOURCE, schemas.STATION_SOURCE))
     parts = []
     if schemas.BUS_SOURCE in channels:
-        parts.append(matched_bus_taps(inputs, days))
+        parts.append(matched_bus_taps(inputs, days, merge_lookups))
     if schemas.STATION_SOURCE in channels:
-        parts.append(matched_station_taps(inputs, days))
+        parts.append(matched_station_taps(inputs, days, merge_lookups))
     combined = parts[0] if len(parts) == 1 else union_channels(*parts)
-    return align_to_schema(name_routes(combined, inputs.routes))
+    return align_to_schema(name_routes(combined, inputs.routes, merge_lookups))
 
 
 def unified_taps(inputs: TapInputs, days: Days = None, channels: Iterable[str] | None = None) -> DataFrame:

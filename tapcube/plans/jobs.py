@@ -22,13 +22,13 @@ import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tapcube import schemas
 from tapcube.operators.reports import REPORT_BUILDERS
 from tapcube.operators.taps import service_day_span, service_days_present, unified_taps
 from tapcube.sources.export import export_report_days
-from tapcube.sources.inputs import TapInputs, load_inputs
+from tapcube.sources.inputs import TapInputs
 from tapcube.sources.warehouse import Warehouse
 
 STAGED_TABLES = {
@@ -140,15 +140,14 @@ def rebuild_days(
 
 
 def run_daily(
-    spark: SparkSession,
-    input_dir: str,
-    run_date: dt.date,
     warehouse: Warehouse,
-    out_dir: str,
+    inputs: TapInputs,
+    run_date: dt.date,
+    out_dir: str | None,
 ) -> DataFrame:
     """The daily job: stage the inputs, then rebuild the day before ``run_date``."""
     service_day = run_date - dt.timedelta(days=1)
-    load_staging(warehouse, load_inputs(spark, input_dir))
+    load_staging(warehouse, inputs)
     return rebuild_days(warehouse, staged_inputs(warehouse), [service_day], out_dir)
 
 
@@ -162,3 +161,16 @@ def reprocess_days(
 def backfill(warehouse: Warehouse, inputs: TapInputs, out_dir: str | None) -> DataFrame:
     """Rebuild every calendar day from the first to the last successful tap."""
     return rebuild_days(warehouse, inputs, service_day_span(inputs), out_dir)
+
+
+def fold_in_late_taps(
+    warehouse: Warehouse, inputs: TapInputs, late: TapInputs, out_dir: str | None
+) -> DataFrame:
+    """Recompute only the days that newly arrived taps touch.
+
+    ``inputs`` holds every tap now known, ``late`` only the newly arrived ones
+    (same lookups).  The days of the late batch's successful taps are rebuilt
+    from ``inputs``; every other stored day keeps its rows.
+    """
+    return rebuild_days(warehouse, inputs, service_days_present(late), out_dir)
+

@@ -200,7 +200,8 @@ def daily_fare_cube_run(
     if run_date is None:
         run_date = tap_ops.latest_service_day(load_inputs(spark, input_dir)) + dt.timedelta(days=1)
     warehouse = new_warehouse(spark, warehouse_dir)
-    return jobs.run_daily(spark, input_dir, run_date, warehouse, _out_dir(warehouse, out_dir))
+    inputs = load_inputs(spark, input_dir)
+    return jobs.run_daily(warehouse, inputs, run_date, _out_dir(warehouse, out_dir))
 
 
 def trailing_week(inputs: TapInputs) -> list[dt.date]:
