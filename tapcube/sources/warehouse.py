@@ -106,7 +106,9 @@ class Warehouse:
         ``present_days`` are the requested days on which ``df`` has rows; when
         the caller knows them, no extra pass over ``df`` is needed.  Days with
         rows are swapped in by one dynamic partition overwrite; the others are
-        cleared.  Days not requested are untouched.
+        cleared.  Days not requested are untouched.  When several days are
+        written, the rows are first rebalanced by day, so a task writes a file
+        for a few days, not for every day.
         """
         days = sorted(set(days))
         if not days:
@@ -120,7 +122,13 @@ class Warehouse:
             present = sorted(set(present_days) & set(days))
         if present:
             self._require_dynamic_overwrite(table)
-            rows.select(*target).write.insertInto(self.table_id(table), overwrite=True)
+            out = rows.select(*target)
+            if len(present) > 1:
+                # Cluster rows by day before writing so each task writes few
+                # day folders; adaptive execution splits a heavy day and
+                # merges light ones into tasks of the advisory size.
+                out = out.hint("rebalance", schemas.DAY_COLUMN)
+            out.write.insertInto(self.table_id(table), overwrite=True)
         for day in sorted(set(days) - set(present)):
             self.clear_day(table, day)
 
