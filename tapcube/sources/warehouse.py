@@ -78,8 +78,18 @@ class Warehouse:
         """Replace a staged table's rows and schema."""
         df.write.mode("overwrite").format("parquet").saveAsTable(self.table_id(table))
 
+    def _current(self, table: Table) -> DataFrame:
+        """The table as stored now.
+
+        A session caches a table's file listing.  Another session (a
+        streaming micro-batch runs in its own) or another process may have
+        added files since, so the listing is refreshed before each read.
+        """
+        self.spark.catalog.refreshTable(self.table_id(table))
+        return self.spark.table(self.table_id(table))
+
     def read_table(self, table: Table, schema: StructType | None = None) -> DataFrame:
-        df = self.spark.table(self.table_id(table))
+        df = self._current(table)
         return df if schema is None else bind_by_name(df, schema)
 
     # -- day tables -----------------------------------------------------
@@ -89,7 +99,7 @@ class Warehouse:
         The day filter prunes partitions, so only those days' files are read.
         """
         schema = schemas.DAY_TABLES[table][0]
-        df = self.spark.table(self.table_id(table))
+        df = self._current(table)
         if days is not None:
             df = df.where(F.col(schemas.DAY_COLUMN).isin(sorted(set(days))))
         return bind_by_name(df, schema)
