@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tapcube import schemas
-from tapcube.operators import quality, reports
+from tapcube.operators import quality, reports, ridership
 from tapcube.operators import taps as tap_ops
 from tapcube.plans import jobs
 from tapcube.plans.locations import new_run_dir, run_prefix
@@ -187,6 +187,37 @@ def unmatched_taps_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.unmatched_taps_by_day(unified_taps_all_days(spark, input_dir))
 
 
+# -- ridership ------------------------------------------------------------------
+def riders_by_station_day(spark: SparkSession, input_dir: str, day: DateLike = None) -> DataFrame:
+    """Taps, riders and fares per station and direction on one service day."""
+    inputs = load_inputs(spark, input_dir)
+    taps = ridership.merged_taps(inputs, [_day(inputs, day)], [schemas.STATION_SOURCE])
+    return ridership.riders_by_station(taps)
+
+
+def riders_by_bus_day(spark: SparkSession, input_dir: str, day: DateLike = None) -> DataFrame:
+    """Taps, riders and fares per normalised body number and direction on one day."""
+    inputs = load_inputs(spark, input_dir)
+    taps = ridership.merged_taps(inputs, [_day(inputs, day)], [schemas.BUS_SOURCE])
+    return ridership.riders_by_bus(taps)
+
+
+def free_rides_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Free taps and their share of all taps, per day and channel."""
+    return ridership.free_rides_by_day(ridership.merged_taps(load_inputs(spark, input_dir)))
+
+
+def card_days_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cards, card-days and days per card for each card type, over every day."""
+    return ridership.card_days_by_type(ridership.merged_taps(load_inputs(spark, input_dir)))
+
+
+def route_report_week_over_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each day's route report rows beside the same weekday one week earlier."""
+    report = reports.report_by_route(unified_taps_all_days(spark, input_dir))
+    return ridership.week_over_week(report, reports.ROUTE_KEYS)
+
+
 # -- jobs that write -----------------------------------------------------------
 def daily_fare_cube_run(
     spark: SparkSession,
