@@ -52,7 +52,9 @@ def load_staging(warehouse: Warehouse, inputs: TapInputs) -> DataFrame:
     """Replace the five staged tables with the staged inputs; return row counts.
 
     Tap files are sorted by time within each write task (no shuffle), so that
-    Parquet row-group statistics let a one-day read skip most of a file.
+    Parquet row-group statistics let a one-day read skip most of a file.  The
+    five tables are independent, so they are written as concurrent Spark jobs
+    and the small lookups do not wait behind the tap tables.
     """
     warehouse.init()
     frames = {
@@ -62,11 +64,13 @@ def load_staging(warehouse: Warehouse, inputs: TapInputs) -> DataFrame:
         schemas.BUS_TAPS_TABLE: inputs.bus_taps.sortWithinPartitions("waktu_transaksi"),
         schemas.STATION_TAPS_TABLE: inputs.station_taps.sortWithinPartitions("waktu_transaksi"),
     }
-    for table, df in frames.items():
-        warehouse.replace_table(df, table)
-    rows = [
-        (schemas.logical_name(table), warehouse.read_table(table).count()) for table in frames
-    ]
+
+    def one(table):
+        warehouse.replace_table(frames[table], table)
+        return schemas.logical_name(table), warehouse.read_table(table).count()
+
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        rows = list(pool.map(one, frames))
     return warehouse.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
