@@ -32,6 +32,7 @@ def spark():
         .appName("tapcube-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.maxMetadataStringLength", "100000")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}/derby")
