@@ -23,7 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapcube import schemas
-from tapcube.operators.taps import Days, conform_bus_taps, conform_station_taps, successful_taps, union_channels
+from tapcube.operators.taps import (
+    Days,
+    conform_bus_taps,
+    conform_station_taps,
+    matched_taps,
+    successful_taps,
+    union_channels,
+)
 from tapcube.sources.inputs import TapInputs
 
 DAY = schemas.DAY_COLUMN
@@ -63,6 +70,22 @@ def riders_by_bus(taps: DataFrame) -> DataFrame:
     return _load(bus, "no_body_var", "gate_in_boo")
 
 
+def hourly_route_taps(inputs: TapInputs, days: Days = None) -> DataFrame:
+    """Unified rows of ``days`` with the hour of the tap (0-23) as ``tap_hour``.
+
+    Taps are matched to routes exactly as for the unified table and merged
+    whole-row with their hour, so copies of a tap within one hour count once
+    and each route of a multi-route tap keeps its row, as in the route report.
+    """
+    hour = F.hour("waktu_transaksi").alias("tap_hour")
+    return matched_taps(inputs, days, carry=[hour]).distinct()
+
+
+def riders_by_route_hour(taps: DataFrame) -> DataFrame:
+    """Taps, riders and fares per day, route, hour of the day and direction."""
+    return _load(taps, "route_code", "route_name", "tap_hour", "gate_in_boo")
+
+
 def free_rides_by_day(taps: DataFrame) -> DataFrame:
     """Per day and channel: taps, free taps, their share, and riders with a free tap.
 

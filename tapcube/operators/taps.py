@@ -20,9 +20,9 @@ heavy groups of exact copies collapse before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,11 +109,12 @@ def _coordinate(name: str):
     return F.col(name).try_cast(schemas.COORDINATE).alias(name)
 
 
-def conform_bus_taps(df: DataFrame) -> DataFrame:
+def conform_bus_taps(df: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """Bus taps in the unified layout, without ``route_name``.
 
     The body number is normalised, station columns are NULL and the source is
-    ``BUS``.
+    ``BUS``.  ``carry`` adds columns computed from the raw tap after the
+    unified ones.
     """
     return df.select(
         "uuid",
@@ -128,14 +129,15 @@ def conform_bus_taps(df: DataFrame) -> DataFrame:
         *_MEASURE_COLUMNS_TAIL,
         "route_code",
         F.lit(schemas.BUS_SOURCE).alias("transaction_source"),
+        *carry,
     )
 
 
-def conform_station_taps(df: DataFrame) -> DataFrame:
+def conform_station_taps(df: DataFrame, carry: Sequence[Column] = ()) -> DataFrame:
     """Station taps in the unified layout, without ``route_name``.
 
     Fleet id and body number are NULL, the corridor is the route and the
-    source is ``HALTE``.
+    source is ``HALTE``.  ``carry`` is as for bus taps.
     """
     return df.select(
         "uuid",
@@ -150,6 +152,7 @@ def conform_station_taps(df: DataFrame) -> DataFrame:
         *_MEASURE_COLUMNS_TAIL,
         "route_code",
         F.lit(schemas.STATION_SOURCE).alias("transaction_source"),
+        *carry,
     )
 
 
@@ -165,9 +168,11 @@ _MEASURE_COLUMNS_HEAD = (
 _MEASURE_COLUMNS_TAIL = ("status_var", "free_service_boo", "insert_on_dtm")
 
 
-def align_to_schema(df: DataFrame, schema: StructType = schemas.UNIFIED_TAPS) -> DataFrame:
-    """Coerce a result to a table's column order and types."""
-    return bind_by_name(df, schema)
+def align_to_schema(
+    df: DataFrame, schema: StructType = schemas.UNIFIED_TAPS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Coerce a result to a table's column order and types, then ``keep`` as they are."""
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
 def dedupe_taps(df: DataFrame) -> DataFrame:
@@ -180,19 +185,23 @@ def union_channels(bus: DataFrame, station: DataFrame) -> DataFrame:
     return bus.unionByName(station)
 
 
-def matched_bus_taps(inputs: TapInputs, days: Days = None, merge_lookups: bool = True) -> DataFrame:
+def matched_bus_taps(
+    inputs: TapInputs, days: Days = None, merge_lookups: bool = True, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Successful bus taps of ``days`` with route codes, before naming and merging."""
     days = None if days is None else sorted(set(days))
     taps = successful_taps(inputs.bus_taps, days)
     assignments = assignments_for_days(inputs.assignments, days, merge_lookups)
-    return conform_bus_taps(join_bus_assignment(taps, assignments))
+    return conform_bus_taps(join_bus_assignment(taps, assignments), carry)
 
 
-def matched_station_taps(inputs: TapInputs, days: Days = None, merge_lookups: bool = True) -> DataFrame:
+def matched_station_taps(
+    inputs: TapInputs, days: Days = None, merge_lookups: bool = True, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Successful station taps of ``days`` with corridor codes, before naming and merging."""
     days = None if days is None else sorted(set(days))
     taps = successful_taps(inputs.station_taps, days)
-    return conform_station_taps(join_station_corridor(taps, inputs.shelters, merge_lookups))
+    return conform_station_taps(join_station_corridor(taps, inputs.shelters, merge_lookups), carry)
 
 
 def matched_taps(
@@ -200,21 +209,26 @@ def matched_taps(
     days: Days = None,
     channels: Iterable[str] | None = None,
     merge_lookups: bool = True,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """Both channels matched and named, before equal rows are merged.
 
     With ``merge_lookups`` repeated lookup rows are dropped before the joins;
     the merged unified rows are the same either way, but without it every
     repeat yields its own matched row, as counting the merge's work needs.
+    ``carry`` holds named columns computed from each raw tap, such as its
+    hour, kept after the 21 unified columns.
     """
     channels = set(channels or (schemas.BUS_SOURCE, schemas.STATION_SOURCE))
     parts = []
     if schemas.BUS_SOURCE in channels:
-        parts.append(matched_bus_taps(inputs, days, merge_lookups))
+        parts.append(matched_bus_taps(inputs, days, merge_lookups, carry))
     if schemas.STATION_SOURCE in channels:
-        parts.append(matched_station_taps(inputs, days, merge_lookups))
+        parts.append(matched_station_taps(inputs, days, merge_lookups, carry))
     combined = parts[0] if len(parts) == 1 else union_channels(*parts)
-    return align_to_schema(name_routes(combined, inputs.routes, merge_lookups))
+    named = name_routes(combined, inputs.routes, merge_lookups)
+    unified = set(schemas.UNIFIED_TAPS.fieldNames())
+    return align_to_schema(named, keep=[c for c in named.columns if c not in unified])
 
 
 def unified_taps(inputs: TapInputs, days: Days = None, channels: Iterable[str] | None = None) -> DataFrame:

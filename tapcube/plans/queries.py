@@ -202,6 +202,12 @@ def riders_by_bus_day(spark: SparkSession, input_dir: str, day: DateLike = None)
     return ridership.riders_by_bus(taps)
 
 
+def riders_by_route_hour_day(spark: SparkSession, input_dir: str, day: DateLike = None) -> DataFrame:
+    """Taps, riders and fares per route, hour of the day and direction on one day."""
+    inputs = load_inputs(spark, input_dir)
+    return ridership.riders_by_route_hour(ridership.hourly_route_taps(inputs, [_day(inputs, day)]))
+
+
 def free_rides_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     """Free taps and their share of all taps, per day and channel."""
     return ridership.free_rides_by_day(ridership.merged_taps(load_inputs(spark, input_dir)))
