@@ -126,6 +126,36 @@ def card_days_by_type(taps: DataFrame) -> DataFrame:
     )
 
 
+def transfers_by_day(taps: DataFrame) -> DataFrame:
+    """Per day: riders on buses, at stations, on both (transfers) and the transfer share.
+
+    A rider is a card number; taps without one are left out.  The taps are
+    first reduced to one row per (day, card) holding whether the card used
+    each channel, combined map-side, so a card with very many taps reaches
+    the shuffle as a few rows.  The second grouping is by day only and sees
+    one row per card-day.
+    """
+    source = F.col("transaction_source")
+    per_card = (
+        taps.where(F.col("card_number_var").isNotNull())
+        .groupBy(DAY, "card_number_var")
+        .agg(
+            F.bool_or(source == schemas.BUS_SOURCE).alias("on_bus"),
+            F.bool_or(source == schemas.STATION_SOURCE).alias("at_station"),
+        )
+    )
+    both = F.col("on_bus") & F.col("at_station")
+    grouped = per_card.groupBy(DAY).agg(
+        F.count(F.lit(1)).alias("riders"),
+        F.count(F.when(F.col("on_bus"), F.lit(1))).alias("bus_riders"),
+        F.count(F.when(F.col("at_station"), F.lit(1))).alias("station_riders"),
+        F.count(F.when(both, F.lit(1))).alias("transfer_riders"),
+    )
+    return grouped.select(
+        "*", (F.col("transfer_riders") / F.col("riders")).alias("transfer_share")
+    )
+
+
 def week_over_week(report: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Each report row beside the row of the same keys seven days earlier.
 

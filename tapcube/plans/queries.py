@@ -218,6 +218,11 @@ def card_days_by_type(spark: SparkSession, input_dir: str) -> DataFrame:
     return ridership.card_days_by_type(ridership.merged_taps(load_inputs(spark, input_dir)))
 
 
+def transfer_riders_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Riders per day on each channel and on both, over every day."""
+    return ridership.transfers_by_day(ridership.merged_taps(load_inputs(spark, input_dir)))
+
+
 def route_report_week_over_week(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each day's route report rows beside the same weekday one week earlier."""
     report = reports.report_by_route(unified_taps_all_days(spark, input_dir))
