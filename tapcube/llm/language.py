@@ -81,6 +81,8 @@ class LanguageModel:
 
     def predict(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray]:
         """Languages, and scores from 0 to 1: the family's share times the language's share of the votes in it."""
+        if not self.families:
+            return [UNDETERMINED] * len(vectors), np.zeros(len(vectors))
         x = np.hstack([vectors, np.ones((len(vectors), 1), np.float32)])
         share = _sigmoid(x @ self.family_weights.T)
         share /= share.sum(axis=1, keepdims=True)
@@ -103,13 +105,14 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Fits the classifiers on rows of (text, lang), at most ``per_language`` of each language.
 
-    Rows without a language or without letters teach nothing.  The sample is
+    Rows without a language or without letters teach nothing; a model that
+    learned nothing knows no families and answers ``und``.  The sample is
     the texts with the smallest hashes, each text once, so it does not depend on row order.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     sizes = usable.groupBy("lang").count().collect()
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros((0, FEATURES + 1), np.float32), {})
     # a hash threshold per language keeps the sample small before anything is sorted
     threshold = F.lit(None)
     for row in sizes:

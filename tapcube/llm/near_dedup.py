@@ -161,8 +161,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     texts that differ only in punctuation are equal.  Texts without words are
     linked only to exact copies; null is the empty text.  Within a bucket of
     texts that share a sketch value, classes are compared by representatives,
-    round after round, until a round adds no link.  Ids must not be null;
-    repeated rows share a class; other columns are ignored.
+    round after round, until a round adds no link.  A row without an
+    id belongs to the class of its exact copies, if any, and else to none; repeated
+    rows share a class; other columns are ignored.
 
     Returns doc_id, class_id (the least doc_id of the class), class_size and
     kept (true for the one document of a class that stays).
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     sketches = staged(_sketches(texts, shingle), "sketches")
     # texts with the same words count once from here on
-    distinct = sketches.groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first")).select("digest", "first.id", "first.sketch")
+    distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first")).select("digest", "first.id", "first.sketch")
     buckets = distinct.select("id", F.posexplode("sketch")).select("id", F.xxhash64("pos", "col").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = staged(buckets.join(crowded, "bucket", "left_semi").withColumn("class", F.col("id")), "buckets")
@@ -199,7 +200,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     sizes = placed.groupBy("first").agg(F.count(F.lit(1)).alias("class_size")).where("class_size > 1")
     return placed.join(sizes, "first", "left").select(
         F.col("id").alias("doc_id"), F.col("first").alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"), (F.col("id") == F.col("first")).alias("kept"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"), F.col("id").eqNullSafe(F.col("first")).alias("kept"),
     )
 
 

@@ -20,6 +20,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of a table that may be sent to every executor.
+SMALL = 48 << 20
+
+
+def with_small(large: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
+    """Joins on ``key``; broadcasts ``other``, a staged table, only if its files show that it is small."""
+    size = int(other._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return large.join(F.broadcast(other) if size <= SMALL else other, key, how)
+
+
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 

@@ -42,13 +42,14 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_powers = _Powers()
+#: Powers of the base and of its inverse, up to a given number of them.
+powers = _Powers().upto
 
 
 def word_hashes(spaced: bytes) -> np.ndarray:
     """One unsigned 64-bit hash per word of ``spaced_words``; equal words have equal hashes wherever they stand."""
     raw = np.frombuffer(spaced, np.uint8)
-    up, down = _powers.upto(len(raw) + 1)
+    up, down = powers(len(raw) + 1)
     ends = np.flatnonzero(raw == 0x20)
     starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(raw.astype(np.uint64) * up[: len(raw)], dtype=np.uint64)])
