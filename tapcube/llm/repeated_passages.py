@@ -24,7 +24,7 @@ from tapcube.llm.words import mix, powers
 
 LENGTH = 400
 #: Bytes of the grams, as shares of the length, from step to step.
-STEPS = (0.2, 0.88, 1.0)
+STEPS = (0.2, 0.93, 1.0)
 #: String starts that are looked at together in one text.
 PIECE = 1 << 19
 
@@ -83,8 +83,26 @@ def _runs_of(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.mapInArrow(find, "key long, gram long, run long, start int, stop int")
 
 
+def merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joins inclusive ranges that overlap or touch, in order."""
+    order = np.argsort(first, kind="stable")
+    first, last = first[order], np.maximum.accumulate(last[order])
+    new = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1))
+    return first[new], last[np.append(new[1:], len(last)) - 1]
+
+
 def _by_text(spans: DataFrame, name: str) -> DataFrame:
-    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias(name))
+    """The ranges (key, start, stop) of each text as one array, joined where they touch."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            joined = [merged(own.values.field("start").to_numpy(), own.values.field("stop").to_numpy()) for own in batch.column(1)]
+            offsets = np.cumsum([0, *(len(first) for first, _ in joined)]).astype(np.int32)
+            ends = [pa.array(np.concatenate(side) if joined else [], pa.int32()) for side in (list(zip(*joined)) or [(), ()])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(ends, ["start", "stop"]))], ["key", name])
+
+    own = spans.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias(name))
+    return own.mapInArrow(join, f"key long, {name} array<{_RUN}>")
 
 
 def repeated_starts(texts: DataFrame, length: int = LENGTH, steps: tuple[float, ...] = STEPS) -> DataFrame:
@@ -132,11 +150,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for text, own in zip(batch.column(1).to_pylist(), batch.column(2)):
                 raw, spans = text.encode(), []
                 if own.is_valid:
-                    first = own.values.field("start").to_numpy()
-                    order = np.argsort(first, kind="stable")
-                    first, end = first[order], np.maximum.accumulate(own.values.field("stop").to_numpy()[order] + length)
-                    new = np.flatnonzero(np.append(True, first[1:] > end[:-1]))
-                    spans = list(zip(first[new].tolist(), end[np.append(new[1:], len(end)) - 1].tolist()))
+                    first, last = merged(own.values.field("start").to_numpy(), own.values.field("stop").to_numpy() + length - 1)
+                    spans = list(zip(first.tolist(), (last + 1).tolist()))
                 digest, at = hashlib.sha256(), 0
                 for a, b in spans:
                     digest.update(raw[at:a])

@@ -20,8 +20,8 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Bytes of a table that may be sent to every executor.
-SMALL = 48 << 20
+#: Bytes of compressed files of a table that may be sent to every executor.
+SMALL = 16 << 20
 
 
 def with_small(large: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
