@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces whose tokens a task remembers.
 REMEMBERED = 1 << 18
 REMEMBERED_CHARS = 64
+#: Lengths in bytes of the beginnings whose tables are kept for pieces to come.
+HEADS = (12, 8, 5)
 
 _NEVER = 1 << 62
 
@@ -56,14 +58,19 @@ class Vocabulary:
             if len(parts) == 2:
                 self.left[rank], self.right[rank] = parts
                 self.usable[self.bytes_of[rank]] = rank
-        #: By the last bytes (three at most) of a text: lengths of the tokens it can end with.
+        #: By the last bytes (four at most) of a text: lengths of the tokens it can end with.
         self.endings: dict[bytes, list[int]] = {}
-        lengths = defaultdict(set)
+        self._lengths: dict[bytes, set[int]] = defaultdict(set)
         for token in self.usable:
-            lengths[token[-3:]].add(len(token))
-        for tail in lengths:
-            own = set().union(*(lengths.get(tail[i:], ()) for i in range(len(tail))))
-            self.endings[tail] = sorted(own, reverse=True)
+            self._lengths[token[-4:]].add(len(token))
+
+    def lengths_at(self, tail: bytes) -> list[int]:
+        """Lengths, falling, of the tokens that a text with this tail can end with."""
+        if len(self.endings) >= REMEMBERED:
+            self.endings.clear()
+        own = set().union(*(self._lengths.get(tail[i:], ()) for i in range(len(tail))))
+        self.endings[tail] = sorted(own, reverse=True)
+        return self.endings[tail]
 
     def _merge(self, piece: bytes, below: int) -> list[int]:
         """Plain BPE that uses only ranks under ``below``."""
@@ -113,15 +120,13 @@ class PrefixTable:
     def _fill(self, stop: int) -> None:
         """Adds the entries of all prefixes of up to ``stop`` bytes."""
         vocabulary, piece, last = self.vocabulary, self.piece, self.last
-        endings, known, fits = vocabulary.endings, vocabulary.known_fits, vocabulary.fits
+        endings, usable, known, fits = vocabulary.endings, vocabulary.usable.get, vocabulary.known_fits, vocabulary.fits
         for end in range(len(last) + 1, stop + 1):
-            tail = piece[end - 3 : end] if end > 2 else piece[:end]
-            while tail not in endings:
-                tail = tail[1:]
-            for length in endings[tail]:
+            tail = piece[end - 4 : end] if end > 3 else piece[:end]
+            for length in endings[tail] if tail in endings else vocabulary.lengths_at(tail):
                 if length > end:
                     continue
-                token = vocabulary.usable.get(piece[end - length : end])
+                token = usable(piece[end - length : end])
                 if token is None:
                     continue
                 if length == end:
@@ -165,7 +170,11 @@ class Encoder:
         self._pieces = regex.compile(pattern)
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._bytes_of = [self.vocabulary.bytes_of.get(i, b"") for i in range(max(self.vocabulary.bytes_of) + 1)]
+        self._heads: dict[bytes, list[int]] = {}
+        tokens = [self.vocabulary.bytes_of.get(i, b"") for i in range(max(self.vocabulary.bytes_of) + 1)]
+        self._lengths = np.array(list(map(len, tokens)))
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._joined = np.frombuffer(b"".join(tokens), np.uint8)
 
     def _packed(self, piece: str) -> bytes:
         packed = self._older.get(piece)
@@ -179,9 +188,24 @@ class Encoder:
 
     def _new(self, raw: bytes) -> bytes:
         whole = self.vocabulary.ranks.get(raw)
-        tokens = [whole] if whole is not None else PrefixTable(self.vocabulary, raw).tokens()
+        tokens = [whole] if whole is not None else self._table(raw).tokens()
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
+    def _table(self, raw: bytes) -> PrefixTable:
+        """The piece's table, grown from that of an earlier piece with the same beginning."""
+        table, known = PrefixTable(self.vocabulary), 0
+        for cut in HEADS:
+            if len(raw) > cut and (last := self._heads.get(raw[:cut])):
+                table.piece, table.last, known = raw[:cut], last[:], cut
+                break
+        table.append(raw[known:])
+        if len(self._heads) >= REMEMBERED:
+            self._heads.clear()
+        for cut in HEADS:
+            if known < cut < len(raw):
+                self._heads[raw[:cut]] = table.last[:cut]
+        return table
+
     def encode_packed(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         packed = self._packed
@@ -190,8 +214,10 @@ class Encoder:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_packed(text), "<u4").tolist()
 
-    def decode_bytes(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self._bytes_of.__getitem__, tokens))
+    def decode_bytes(self, tokens: np.ndarray) -> bytes:
+        lengths = self._lengths[tokens]
+        shifts = self._starts[tokens] - (np.cumsum(lengths) - lengths)
+        return self._joined[np.repeat(shifts, lengths) + np.arange(lengths.sum())].tobytes()
 
 
 _encoders: dict[str, Encoder] = {}
@@ -247,7 +273,7 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 values = ids.values.to_numpy()
                 counts.append(len(values))
                 packed_hex.append(hashlib.sha256(values.astype("<u4").tobytes()).hexdigest())
-                bytes_hex.append(hashlib.sha256(encoder.decode_bytes(values.tolist())).hexdigest())
+                bytes_hex.append(hashlib.sha256(encoder.decode_bytes(values)).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(packed_hex, pa.string()), pa.array(bytes_hex, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
