@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tapcube.llm.tables import crc_bucket, table, text_or_empty
 
 UNDETERMINED = "und"
-FEATURES = 1 << 13
+FEATURES = 1 << 12
 #: Training documents per language; the classifiers are fitted on the driver.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 700
 EPOCHS = 12
 
 #: Families by ISO 639-1 code. A language that is not listed is a family of its own.
@@ -46,7 +46,7 @@ def features(text: str) -> np.ndarray:
             break
         gram = gram[: len(raw) - n + 1] * np.uint32(0x01000193) + raw[n - 1 :] + np.uint32(n)
         mixed = gram * np.uint32(0x9E3779B1)
-        counts += np.bincount(mixed >> np.uint32(19), minlength=FEATURES)
+        counts += np.bincount(mixed >> np.uint32(20), minlength=FEATURES)
     vector = np.sqrt(counts)
     return (vector / np.linalg.norm(vector)).astype(np.float32)
 
