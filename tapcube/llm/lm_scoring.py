@@ -114,8 +114,8 @@ def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TO
         lexicon, model = shared.value
         rng = np.random.default_rng()
         for batch in batches:
-            for start in range(0, batch.num_rows, 2048):
-                rows = batch.slice(start, 2048)
+            for start in range(0, batch.num_rows, 8192):
+                rows = batch.slice(start, 8192)
                 sequences, known, frequent_logs, group_logs, rare = [], [], [], [], []
                 for text in rows.column(1).to_pylist():
                     words, groups = token_hashes(text)
