@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from tapcube.llm.tables import staged
 
 
-def _towards_least(links: DataFrame) -> DataFrame:
-    """Hangs every larger neighbour of each node, and the node itself, on its least neighbour."""
+def _ordered(a, b) -> list:
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
+
+
+def _hang_larger(links: DataFrame) -> DataFrame:
+    """Hangs the larger neighbours of each node on its least neighbour, or on itself if it is less."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = both.join(least, "a")
-    large = joined.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = least.select("a", F.col("m").alias("b"))
-    return large.unionByName(own).where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.select(F.col("b").alias("a"), F.col("a").alias("larger")).join(least, "a").select(*_ordered("larger", "m")).distinct()
+
+
+def _hang_smaller(links: DataFrame) -> DataFrame:
+    """Hangs each node and its smaller neighbours on the least of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    return links.join(least, "a").select(*_ordered("b", "m")).unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,10 +32,10 @@ def components(links: DataFrame) -> DataFrame:
     to shared storage; the number of steps grows with the logarithm of the
     longest chain of links.
     """
-    links = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = staged(links.where("a != b").select(*_ordered("a", "b")).distinct(), "links")
     state = None
     while True:
-        links = staged(_towards_least(links), "links")
+        links = staged(_hang_smaller(staged(_hang_larger(links), "links")), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
