@@ -21,7 +21,7 @@ from tapcube.llm.words import word_hashes
 
 #: Words that the model predicts one by one.
 MODEL_WORDS = 2400
-#: Groups of all other words, by their last byte.
+#: Groups of all other words, by their last byte; 32 at most.
 GROUPS = 24
 #: A word that makes up at least this share of the training tokens is frequent, so there are at most as many as its inverse.
 FREQUENT_SHARE = 1 / (1 << 20)
@@ -31,28 +31,32 @@ FIT_TOKENS = 500_000
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
 
-def token_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and group of each word (a run of anything but ASCII white space, A-Z in lower case)."""
+def token_hashes(text: str | None) -> np.ndarray:
+    """One number per word (a run of anything but ASCII white space, A-Z in lower case): 59 hashed bits, then its group."""
     words = (text or "").encode().translate(_LOWER).split()
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64)
     spaced = b" ".join(words) + b" "
     raw = np.frombuffer(spaced, np.uint8)
-    return word_hashes(spaced).view(np.int64), raw[np.flatnonzero(raw == 0x20) - 1].astype(np.int64) % GROUPS
+    groups = raw[np.flatnonzero(raw == 0x20) - 1] % GROUPS
+    return ((word_hashes(spaced) & np.uint64((1 << 64) - 32)) | groups).view(np.int64)
+
+
+def group_of(words):
+    return words & 31
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in ``docs`` (text): columns word (a 64-bit hash), group, c."""
+    """How often each word occurs in ``docs`` (text): columns word (as ``token_hashes`` has it), c."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [token_hashes(t) for t in batch.column(0).to_pylist()]
-            if pairs:
-                words, first, counts = np.unique(np.concatenate([w for w, _ in pairs]), return_index=True, return_counts=True)
-                groups = np.concatenate([g for _, g in pairs])[first]
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(groups), pa.array(counts)], ["word", "group", "c"])
+            found = [token_hashes(t) for t in batch.column(0).to_pylist()]
+            if found:
+                words, counts = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "c"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, group long, c long").groupBy("word", "group").agg(F.sum("c").alias("c"))
+    return docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
 class _Lexicon:
@@ -67,8 +71,9 @@ class _Lexicon:
         self.modelled = min(MODEL_WORDS, len(frequent)) + 1
         self.group_logs, self.end_count = np.log10(masses), end_count
 
-    def look_up(self, words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The model's id of each word, and its training count (-1: not frequent)."""
+        groups = group_of(words)
         if not len(self.words):
             return groups + self.modelled, np.full(len(words), -1)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
@@ -83,7 +88,7 @@ def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TO
     A text's tokens are its words and one end; a null text is empty and has only
     its end.  Repeated rows each get a score and each count in training.
     With nothing to learn from, all words are unseen.  Words are told apart by
-    64-bit hashes.
+    their hashes.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (log10 probability by add-one word counts) and
@@ -96,16 +101,16 @@ def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TO
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, distinct = total + ends, distinct + (ends > 0)
     frequent = counts.where(F.col("c") >= max(2.0, tokens * FREQUENT_SHARE)).collect()
-    sums = {r["group"]: r["mass"] for r in counts.groupBy("group").agg(F.sum(F.col("c") + 1).alias("mass")).collect()}
+    sums = {r["group"]: r["mass"] for r in counts.groupBy(F.col("word").bitwiseAND(F.lit(31)).alias("group")).agg(F.sum(F.col("c") + 1).alias("mass")).collect()}
     masses = np.array([sums.get(g, 0) + 1.0 for g in range(GROUPS)])  # one part for unseen words
     for r in sorted(frequent, key=lambda r: (-r["c"], r["word"]))[:MODEL_WORDS]:
-        masses[r["group"]] -= r["c"] + 1
+        masses[group_of(r["word"])] -= r["c"] + 1
     lexicon = _Lexicon(frequent, masses, ends)
 
     model = RecurrentModel(lexicon.modelled, GROUPS)
     share = min(1.0, fit_tokens / max(1, tokens))
     sample = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    sequences = sorted((np.append(lexicon.look_up(*token_hashes(r["text"]))[0], 0) for r in sample.collect()), key=lambda s: s.tobytes())
+    sequences = sorted((np.append(lexicon.look_up(token_hashes(r["text"]))[0], 0) for r in sample.collect()), key=lambda s: s.tobytes())
     if sequences:
         model.fit(sequences)
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, model))
@@ -118,13 +123,13 @@ def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TO
                 rows = batch.slice(start, 8192)
                 sequences, known, frequent_logs, group_logs, rare = [], [], [], [], []
                 for text in rows.column(1).to_pylist():
-                    words, groups = token_hashes(text)
-                    ids, found = lexicon.look_up(words, groups)
+                    words = token_hashes(text)
+                    ids, found = lexicon.look_up(words)
                     sequences.append(np.append(ids, 0))
                     logs, grouped = np.log10(np.maximum(found, 0) + 1.0), ids >= lexicon.modelled
                     known.append(int((found > 0).sum()) + (lexicon.end_count > 0))
                     frequent_logs.append(float(logs.sum() + np.log10(lexicon.end_count + 1)))
-                    group_logs.append(float(logs[grouped].sum() - lexicon.group_logs[groups[grouped]].sum()))
+                    group_logs.append(float(logs[grouped].sum() - lexicon.group_logs[group_of(words[grouped])].sum()))
                     rare.append(words[found < 0])
                 model_logs = model.score(sequences) / np.log(10) + np.array(group_logs)
                 offsets = np.cumsum([0, *map(len, rare)]).astype(np.int32)

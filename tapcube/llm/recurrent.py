@@ -76,9 +76,14 @@ class RecurrentModel:
         out = np.empty((*inputs.shape, size + 1), np.float32)
         out[..., size] = 1
         for t, ids in enumerate(inputs):
-            h = h * (ids != 0)[:, None]
+            if not ids.all():  # a text begins
+                h = h * (ids != 0)[:, None]
             x, u = table[ids], h @ state
-            gates = 1 / (1 + np.exp(-(x[:, : 2 * size] + u[:, : 2 * size])))
+            gates = x[:, : 2 * size] + u[:, : 2 * size]
+            np.negative(gates, out=gates)
+            np.exp(gates, out=gates)
+            gates += 1
+            np.reciprocal(gates, out=gates)
             z, r = gates[:, :size], gates[:, size:]
             new = np.tanh(x[:, 2 * size :] + r * u[:, 2 * size :])
             if keep is not None:
@@ -102,7 +107,7 @@ class RecurrentModel:
             logits[rows, classes] -= 1
             grads["class"] += hidden.T @ logits
             grads["hidden"] = logits @ self.p["class"].T
-        order = np.argsort(classes, kind="stable")
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(self.classes + 1))
         for c in range(self.classes):
             own = order[bounds[c] : bounds[c + 1]]
@@ -144,11 +149,12 @@ class RecurrentModel:
             return out
         inputs, targets, numbers = self._stream(sequences, most_lanes)
         h = np.zeros((inputs.shape[1], self.hidden), np.float32)
-        for t in range(0, len(inputs), WINDOW):
-            hidden, h = self._run(inputs[t : t + WINDOW], h)
-            real = targets[t : t + WINDOW] >= 0
-            logs = self._log_probabilities(hidden[real], targets[t : t + WINDOW][real])
-            out += np.bincount(numbers[t : t + WINDOW][real], weights=logs, minlength=len(out))
+        steps = 4 * WINDOW
+        for t in range(0, len(inputs), steps):
+            hidden, h = self._run(inputs[t : t + steps], h)
+            real = targets[t : t + steps] >= 0
+            logs = self._log_probabilities(hidden[real], targets[t : t + steps][real])
+            out += np.bincount(numbers[t : t + steps][real], weights=logs, minlength=len(out))
         return out
 
     def fit(self, sequences: list[np.ndarray], epochs: int = 2, most_lanes: int = 48, rate: float = 4e-3) -> None:
