@@ -24,10 +24,12 @@ from tapcube.llm.words import mix, shingle_hashes, spaced_words, word_hashes
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketch values per text, and shingles in each: texts of similarity 0.8 share one with probability over 0.9999.
-SAMPLES = 16
-ORDERED = 3
+SAMPLES = 20
+ORDERED = 4
 #: Members of a bucket that the others are compared with in one round.
 LEADERS = 4
+#: Rounds of comparison within buckets; the first one has a single leader in each.
+ROUNDS = 2
 
 
 def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED) -> np.ndarray:
@@ -159,9 +161,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     that one line repeated many times does not link texts by itself; classes follow chains of links.  Words are ASCII
     letters and digits in lower case and all other non-ASCII characters, so
     texts that differ only in punctuation are equal.  Texts without words are
-    linked only to exact copies; null is the empty text.  Within a bucket of
-    texts that share a sketch value, classes are compared by representatives,
-    round after round, until a round adds no link.  A row without an
+    linked only to exact copies; null is the empty text.  Texts that share a
+    sketch value are not compared pair by pair: all are compared with one of them,
+    then the classes found are compared with a few others by representatives.  A row without an
     id belongs to the class of its exact copies, if any, and else to none; repeated
     rows share a class; other columns are ignored.
 
@@ -175,23 +177,20 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     buckets = distinct.select("id", F.posexplode("sketch")).select("id", F.xxhash64("pos", "col").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = staged(buckets.join(crowded, "bucket", "left_semi").withColumn("class", F.col("id")), "buckets")
-    classes, tested, turn = None, None, 0
-    while True:
-        pairs = _bucket_pairs(members, turn)
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = staged(pairs, "pairs")
+    classes = None
+    for turn in range(ROUNDS):
+        pairs = staged(_bucket_pairs(members, turn), "pairs")
         links = staged(_verified(pairs, texts, shingle, similarity), "verified")
         if links.isEmpty():
             break
-        tested = pairs if tested is None else tested.unionByName(pairs)
         known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
         classes = staged(components(known), "classes")
+        if turn == ROUNDS - 1:
+            break
         merged = members.drop("class").join(classes, members["id"] == classes["node"], "left")
         members = merged.select("id", "bucket", F.coalesce("component", "id").alias("class"))
         several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
         members = staged(members.join(several, "bucket", "left_semi"), "buckets")
-        turn += 1
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     placed = sketches.select("id", "digest").join(copies, "digest", "left").select("id", F.coalesce("first", "id").alias("first"))
     if classes is not None:
