@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapcube.llm.graph import components
-from tapcube.llm.tables import staged, table
+from tapcube.llm.tables import staged, table, with_small
 from tapcube.llm.words import mix, shingle_hashes, spaced_words, word_hashes
 
 SHINGLE = 5
@@ -133,7 +133,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     named = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    words = staged(docs.join(named, "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
+    words = staged(with_small(docs, staged(named, "named"), "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
     both = pairs.join(words.toDF("b", "y"), "b").join(words.toDF("a", "x"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
