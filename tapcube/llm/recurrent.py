@@ -8,6 +8,8 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
+#: Updates that training takes at least; a small sample is read more often.
+LEAST_STEPS = 300
 
 
 class Adam:
@@ -160,7 +162,9 @@ class RecurrentModel:
     def fit(self, sequences: list[np.ndarray], epochs: int = 2, most_lanes: int = 48, rate: float = 4e-3) -> None:
         """Truncated backpropagation through time: gradients stop at the start of a window, the state does not."""
         inputs, targets, _ = self._stream(sequences, most_lanes)
-        adam = Adam(self.p, rate, epochs * -(-len(inputs) // WINDOW))
+        windows = -(-len(inputs) // WINDOW)
+        epochs = max(epochs, -(-LEAST_STEPS // windows))
+        adam = Adam(self.p, rate, epochs * windows)
         for _ in range(epochs):
             h = np.zeros((inputs.shape[1], self.hidden), np.float32)
             for t in range(0, len(inputs), WINDOW):
