@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tapcube import schemas
 from tapcube.functions import corridor_code_to_text, parse_assignment_date
 
+# Stands for a quoted empty field while CSV text is read, so that it differs from NULL.
+_EMPTY_TEXT = "\x00empty\x00"
+
 # File names of the five inputs inside an input folder.
 INPUT_FILES = {
     "route_lookup": "route_lookup",
@@ -53,7 +57,8 @@ def scan_csv(
     first read as text under its header name and then cast by name, so the
     files' column order does not matter (Spark's own CSV schema binds by
     position).  Fields may be double-quoted with inner quotes doubled; an
-    empty unquoted field is NULL.  ``multi_line`` allows line breaks inside
+    empty unquoted field is NULL, and a quoted one is empty text (NULL where
+    the column is not text).  ``multi_line`` allows line breaks inside
     quoted fields, at the cost of reading each file in one task.
     """
     reader = (
@@ -64,8 +69,13 @@ def scan_csv(
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    return bind_by_name(raw, schema)
+    raw = reader.option("inferSchema", False).option("emptyValue", _EMPTY_TEXT).csv(path)
+    fields = []
+    for field in schema.fields:
+        text = F.col(f"`{field.name}`")
+        empty = F.lit("" if isinstance(field.dataType, StringType) else None)
+        fields.append(F.when(text == _EMPTY_TEXT, empty).otherwise(text).alias(field.name))
+    return bind_by_name(raw.select(fields), schema)
 
 
 def stage_route_lookup(raw: DataFrame) -> DataFrame:
@@ -125,7 +135,7 @@ def _path(input_dir: str, name: str, fmt: str) -> str:
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One raw Parquet input of ``input_dir`` with its raw column types."""
+    """One raw input of ``input_dir`` with its raw column types, from Parquet or else from CSV."""
     raw_schema = {
         "route_lookup": schemas.ROUTE_LOOKUP,
         "bus_assignments": schemas.BUS_ASSIGNMENTS_RAW,
@@ -133,11 +143,16 @@ def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
         "bus_taps": schemas.BUS_TAPS,
         "station_taps": schemas.STATION_TAPS,
     }[name]
-    return scan_parquet(spark, _path(input_dir, name, "parquet"), raw_schema)
+    try:
+        return scan_parquet(spark, _path(input_dir, name, "parquet"), raw_schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return scan_csv(spark, _path(input_dir, name, "csv"), raw_schema)
 
 
 def load_inputs(spark: SparkSession, input_dir: str) -> TapInputs:
-    """Read and stage the five Parquet inputs of ``input_dir`` (lazily)."""
+    """Read and stage the five inputs of ``input_dir`` (lazily)."""
     return TapInputs(
         routes=stage_route_lookup(read_raw(spark, input_dir, "route_lookup")),
         assignments=stage_bus_assignments(read_raw(spark, input_dir, "bus_assignments")),

@@ -12,7 +12,8 @@ from tapcube import schemas
 from tapcube.functions import day_range_predicate, normalize_body_no, parse_assignment_date
 from tapcube.plans import queries as q
 from tapcube.plans.locations import new_run_dir
-from tests.conftest import data_dir, rows_of_spark
+from tapcube.sources.inputs import load_inputs, read_raw
+from tests.conftest import INPUTS, data_dir, rows_of_spark
 
 APPROX = [
     (q.approx_card_type_report_all_days, q.report_by_card_type_all_days, ["card_type_var", "gate_in_boo"]),
@@ -96,3 +97,22 @@ def test_reprocess_twice_counts_once(spark):
     days = sorted({r[1] for r in first})
     want = q.report_by_route_all_days(spark, path).where(F.col(schemas.DAY_COLUMN).isin(days))
     assert rows_of_spark(stored) == rows_of_spark(want.select(*stored.columns))
+
+
+def test_csv_folder_equals_parquet_folder(spark):
+    """Inputs in CSV, with empty text, NULLs and reordered columns, are staged as from Parquet."""
+    parquet, csv = new_run_dir(spark, "parquet"), new_run_dir(spark, "csv")
+    for name in INPUTS:
+        raw = read_raw(spark, data_dir("sf0.001"), name)
+        if name == "route_lookup":
+            # made-up rows: one with empty text, one with NULL
+            raw = raw.unionByName(spark.createDataFrame([("", "x"), (None, "")], raw.schema))
+        raw.write.parquet(f"{parquet}/{name}.parquet")
+        raw.select(*reversed(raw.columns)).write.option("header", True).option("escape", '"').option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(f"{csv}/{name}.csv")
+    expected, found = load_inputs(spark, parquet), load_inputs(spark, csv)
+    for part in ("routes", "assignments", "shelters", "bus_taps", "station_taps"):
+        a, b = getattr(expected, part), getattr(found, part)
+        assert a.schema.simpleString() == b.schema.simpleString()
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), part
