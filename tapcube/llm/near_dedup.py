@@ -26,10 +26,8 @@ SIMILARITY = 0.8
 #: Sketch values per text, and shingles in each: texts of similarity 0.8 share one with probability over 0.9999.
 SAMPLES = 20
 ORDERED = 4
-#: Members of a bucket that the others are compared with in one round.
-LEADERS = 4
-#: Rounds of comparison within buckets; the first one has a single leader in each.
-ROUNDS = 2
+#: Growth per turn of the number of members of a bucket that the others are compared with.
+LEADERS = 8
 
 
 def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED) -> np.ndarray:
@@ -138,21 +136,52 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
-def _bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Compares each class in a bucket with a few leading classes there, which change with ``turn``."""
-    classes = members.groupBy("bucket", "class").agg(F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("id"))
-    part = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS if turn else 1))
-    leaders = (
-        classes.groupBy("bucket", part.alias("part"))
-        .agg(F.min(F.struct(F.xxhash64("class", F.lit(-turn - 1)).alias("rank"), "class", "id")).alias("leader"))
-        .select("bucket", F.col("leader.class").alias("leader_class"), F.col("leader.id").alias("leader"))
-    )
-    return (
-        classes.join(leaders, "bucket").where("class != leader_class")
-        .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+def _leaders(members: DataFrame, turn: int) -> DataFrame:
+    """A few members of each bucket, more with each turn, spread over its classes."""
+    parts = [
+        F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS if turn else 1)).alias("class_part"),
+        F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(LEADERS ** max(turn - 1, 0))).alias("id_part"),
+    ]
+    first = F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "class")).alias("first")
+    return members.groupBy("bucket", *parts).agg(first).select(
+        "bucket", F.col("first.id").alias("leader"), F.col("first.class").alias("leader_class")
     )
 
 
+def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame | None:
+    """Classes (node, component) of the texts that are linked within ``buckets`` (id, bucket); None without links.
+
+    In each turn all members of a bucket are compared with its leaders of other
+    classes. The leaders then leave the bucket, and so do buckets with a single
+    class left, until none remains: no pair of different classes is missed, and
+    the members of one class are not compared with each other.
+    """
+    members = staged(buckets.withColumn("class", F.col("id")), "buckets")
+    classes = compared = None
+    turn = 0
+    while not members.isEmpty():
+        leaders = staged(_leaders(members, turn), "leaders")
+        pairs = members.join(leaders, "bucket").where("class != leader_class")
+        pairs = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "pairs")
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = staged(_verified(pairs, docs, shingle, similarity), "verified")
+        members = members.join(leaders.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti")
+        if not links.isEmpty():
+            known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            classes = staged(components(known), "classes")
+            members = members.join(classes, members["id"] == classes["node"], "left").select(
+                "id", "bucket", F.coalesce("component", "class").alias("class")
+            )
+        members = staged(members, "members")
+        several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
+        members = staged(members.join(several, "bucket", "left_semi"), "buckets")
+        turn += 1
+    return classes
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the class of near duplicates it belongs to.
 
@@ -162,8 +191,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     letters and digits in lower case and all other non-ASCII characters, so
     texts that differ only in punctuation are equal.  Texts without words are
     linked only to exact copies; null is the empty text.  Texts that share a
-    sketch value are not compared pair by pair: all are compared with one of them,
-    then the classes found are compared with a few others by representatives.  A row without an
+    sketch value are compared unless other links already put them in one class.  A row without an
     id belongs to the class of its exact copies, if any, and else to none; repeated
     rows share a class; other columns are ignored.
 
@@ -176,21 +204,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first")).select("digest", "first.id", "first.sketch")
     buckets = distinct.select("id", F.posexplode("sketch")).select("id", F.xxhash64("pos", "col").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = staged(buckets.join(crowded, "bucket", "left_semi").withColumn("class", F.col("id")), "buckets")
-    classes = None
-    for turn in range(ROUNDS):
-        pairs = staged(_bucket_pairs(members, turn), "pairs")
-        links = staged(_verified(pairs, texts, shingle, similarity), "verified")
-        if links.isEmpty():
-            break
-        known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        classes = staged(components(known), "classes")
-        if turn == ROUNDS - 1:
-            break
-        merged = members.drop("class").join(classes, members["id"] == classes["node"], "left")
-        members = merged.select("id", "bucket", F.coalesce("component", "id").alias("class"))
-        several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
-        members = staged(members.join(several, "bucket", "left_semi"), "buckets")
+    classes = _linked_classes(buckets.join(crowded, "bucket", "left_semi"), texts, shingle, similarity)
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     placed = sketches.select("id", "digest").join(copies, "digest", "left").select("id", F.coalesce("first", "id").alias("first"))
     if classes is not None:
