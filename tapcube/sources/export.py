@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructType
 
 from tapcube import schemas
+from tapcube.sources.files import Files
 
 
 def _quoted(text: Column) -> Column:
@@ -59,48 +60,6 @@ def export_file_name(table: tuple[str, str], day: dt.date) -> str:
     return f"{table[1]}.csv_{day.strftime('%Y%m%d')}.csv"
 
 
-class _Files:
-    """Hadoop file-system access, so exports work on any cluster store."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._gateway = spark.sparkContext._gateway
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._path(path).getFileSystem(self._conf)
-
-    def path(self, p: str):
-        return self._path(p)
-
-    def mkdirs(self, p: str) -> None:
-        self.fs.mkdirs(self._path(p))
-
-    def list_dirs(self, p: str) -> list[str]:
-        return [s.getPath().getName() for s in self.fs.listStatus(self._path(p)) if s.isDirectory()]
-
-    def list_parts(self, p: str) -> list[str]:
-        return sorted(
-            s.getPath().toString()
-            for s in self.fs.listStatus(self._path(p))
-            if s.getPath().getName().startswith("part-")
-        )
-
-    def replace(self, src: str, dst: str) -> None:
-        """Move ``src`` onto ``dst``, replacing an older ``dst``."""
-        fc = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-            self._path(dst).toUri(), self._conf
-        )
-        rename = self._jvm.org.apache.hadoop.fs.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        fc.rename(self._path(src), self._path(dst), options)
-
-    def remove_own(self, p: str) -> None:
-        """Remove a scratch folder this module created in the same call."""
-        self.fs.delete(self._path(p), True)
-
-
 def export_report_days(
     report: DataFrame, table: tuple[str, str], out_dir: str, schema: StructType | None = None
 ) -> list[str]:
@@ -111,7 +70,7 @@ def export_report_days(
     spark = report.sparkSession
     schema = schema or schemas.DAY_TABLES[table][0]
     out_dir = out_dir.rstrip("/")
-    files = _Files(spark, out_dir)
+    files = Files(spark, out_dir)
     files.mkdirs(out_dir)
     scratch = f"{out_dir}/_export-{uuid.uuid4().hex}"
     keys = [f.name for f in schema.fields if f.name != schemas.DAY_COLUMN and not f.name.startswith("jumlah_")]
@@ -155,7 +114,7 @@ def export_report_days(
 def export_quoted_csv(df: DataFrame, path: str, schema: StructType) -> None:
     """Write ``df`` as one CSV file at ``path`` with type-dependent quoting."""
     spark = df.sparkSession
-    files = _Files(spark, path)
+    files = Files(spark, path)
     parent = path.rsplit("/", 1)[0]
     scratch = f"{parent}/_export-{uuid.uuid4().hex}"
     keys = [f.name for f in schema.fields]

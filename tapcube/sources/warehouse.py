@@ -5,22 +5,26 @@ databases under one root folder.  The four derived tables are Parquet tables
 partitioned by ``waktu_transaksi``, so a day is one partition and reads of a
 day are pruned to it.
 
-Replacing a day is done per table with dynamic partition overwrite, a
-property of each day table rather than of the session: new files
-are written aside and swapped in at commit, so a job that fails keeps the
-table's old rows for that day, and a finished job leaves exactly its new rows.
-A requested day without new rows is cleared by dropping its partition.  The
-final swap is not atomic against concurrent readers; one writer per table is
-assumed.
+Rows are never replaced in place.  Each load or replacement writes a new version
+folder below its table's folder, marks it as complete, and then points the table
+or its days to it.  A job that fails before the mark changes nothing, readers of
+the old version are not disturbed, and a new process finds each table and day in
+its newest complete version, also without a lasting catalog.  Older versions stay
+on storage until the owner's retention rules remove them.  One writer per table
+is assumed.
 
 ``prefix`` names the physical databases (``<prefix>staging``), so that
 separate environments, or separate runs sharing a session, do not see each
-other's tables.  Job summaries always use the logical names.
+other's tables.  Without one, a second root opened in a session gets a prefix of
+its own.  Job summaries always use the logical names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
+import zlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapcube import schemas
+from tapcube.sources.files import Files
 from tapcube.sources.inputs import bind_by_name
 
 Table = tuple[str, str]
 
+#: Empty file that marks a version folder as complete.
+COMPLETE = "_COMPLETE"
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -43,7 +51,20 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.files = Files(spark, self.root)
         self.prefix = prefix
+        if not prefix and self._taken():
+            self.prefix = f"w{zlib.crc32(self.files.qualified(self.root).encode()):08x}_"
+        for namespace in (schemas.STAGING, schemas.CUBE):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(namespace)}` LOCATION '{self.location(namespace)}'")
+
+    def _taken(self) -> bool:
+        """Whether the session's catalog uses the plain namespaces for another root."""
+        catalog = self.spark.catalog
+        return any(
+            catalog.databaseExists(n) and catalog.getDatabase(n).locationUri != self.files.qualified(self.location(n))
+            for n in (schemas.STAGING, schemas.CUBE)
+        )
 
     # -- naming ---------------------------------------------------------
     def database(self, namespace: str) -> str:
@@ -55,28 +76,56 @@ class Warehouse:
     def location(self, namespace: str) -> str:
         return f"{self.root}/{namespace}.db"
 
+    def folder(self, table: Table) -> str:
+        return f"{self.location(table[0])}/{table[1]}"
+
+    # -- versions ---------------------------------------------------------
+    def _new_version(self, table: Table) -> str:
+        """A fresh folder whose name sorts after all earlier ones."""
+        return f"{self.folder(table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def _versions(self, table: Table) -> list[str]:
+        """Complete versions of a table, oldest first."""
+        folder = self.folder(table)
+        names = sorted(self.files.list_dirs(folder)) if self.files.exists(folder) else []
+        return [f"{folder}/{n}" for n in names if n.startswith("v") and self.files.exists(f"{folder}/{n}/{COMPLETE}")]
+
     # -- creation -------------------------------------------------------
+    def _known(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database(table[0])}.{table[1]}")
+
     def init(self) -> None:
-        """Create both namespaces and the four day tables if absent; keep their rows."""
-        for namespace in (schemas.STAGING, schemas.CUBE):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.database(namespace)}` "
-                f"LOCATION '{self.location(namespace)}'"
-            )
+        """Attach the four day tables as stored under the root, or create them empty."""
         for table, (schema, _) in schemas.DAY_TABLES.items():
+            if self._known(table):
+                continue
+            self.files.mkdirs(self.folder(table))
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table_id(table)} ({_ddl(schema)}) "
-                f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY (`{schemas.DAY_COLUMN}`)"
+                f"CREATE TABLE IF NOT EXISTS {self.table_id(table)} ({_ddl(schema)}) USING parquet "
+                f"PARTITIONED BY (`{schemas.DAY_COLUMN}`) LOCATION '{self.folder(table)}'"
             )
-
-    def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(table[1], self.database(table[0]))
+            newest = {}
+            for version in self._versions(table):
+                for name in self.files.list_dirs(version):
+                    if name.startswith(f"{schemas.DAY_COLUMN}="):
+                        newest[dt.date.fromisoformat(name.split("=", 1)[1])] = f"{version}/{name}"
+            self._point_days(table, newest)
 
     # -- whole tables ---------------------------------------------------
     def replace_table(self, df: DataFrame, table: Table) -> None:
-        """Replace a staged table's rows and schema."""
-        df.write.mode("overwrite").format("parquet").saveAsTable(self.table_id(table))
+        """Replace a staged table's rows and schema; a load that fails leaves the old ones."""
+        version = self._new_version(table)
+        df.write.parquet(version)
+        self.files.touch(f"{version}/{COMPLETE}")
+        self._point_table(table, version, df.schema)
+
+    def _point_table(self, table: Table, version: str, schema: StructType) -> None:
+        if self._known(table):
+            if _ddl(self.spark.table(self.table_id(table)).schema) == _ddl(schema):
+                self.spark.sql(f"ALTER TABLE {self.table_id(table)} SET LOCATION '{version}'")
+                return
+            self.spark.sql(f"DROP TABLE {self.table_id(table)}")
+        self.spark.sql(f"CREATE TABLE {self.table_id(table)} ({_ddl(schema)}) USING parquet LOCATION '{version}'")
 
     def _current(self, table: Table) -> DataFrame:
         """The table as stored now.
@@ -85,6 +134,8 @@ class Warehouse:
         streaming micro-batch runs in its own) or another process may have
         added files since, so the listing is refreshed before each read.
         """
+        if not self._known(table) and (versions := self._versions(table)):
+            self._point_table(table, versions[-1], self.spark.read.parquet(versions[-1]).schema)
         self.spark.catalog.refreshTable(self.table_id(table))
         return self.spark.table(self.table_id(table))
 
@@ -114,9 +165,8 @@ class Warehouse:
         """Make ``days`` of ``table`` hold exactly the rows of ``df`` on those days.
 
         ``present_days`` are the requested days on which ``df`` has rows; when
-        the caller knows them, no extra pass over ``df`` is needed.  Days with
-        rows are swapped in by one dynamic partition overwrite; the others are
-        cleared.  Days not requested are untouched.  When several days are
+        the caller knows them, no extra pass over ``df`` is needed.  The other
+        requested days become empty.  Days not requested are untouched.  When several days are
         written, the rows are first rebalanced by day, so a task writes a file
         for a few days, not for every day.
         """
@@ -130,39 +180,46 @@ class Warehouse:
             present = sorted(r[0] for r in rows.select(schemas.DAY_COLUMN).distinct().collect())
         else:
             present = sorted(set(present_days) & set(days))
+        version = self._new_version(table)
         if present:
-            self._require_dynamic_overwrite(table)
             out = rows.select(*target)
             if len(present) > 1:
                 # Cluster rows by day before writing so each task writes few
                 # day folders; adaptive execution splits a heavy day and
                 # merges light ones into tasks of the advisory size.
                 out = out.hint("rebalance", schemas.DAY_COLUMN)
-            out.write.insertInto(self.table_id(table), overwrite=True)
-        for day in sorted(set(days) - set(present)):
-            self.clear_day(table, day)
-
-    def _require_dynamic_overwrite(self, table: Table) -> None:
-        """Refuse to overwrite a table that would replace all its days at once.
-
-        The day tables carry dynamic partition overwrite as a table option, so
-        the session's setting is neither read nor changed; a table created
-        elsewhere without it is rejected rather than wiped.
-        """
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_id(table)}").collect()
-        props = " ".join(str(r[1]) for r in rows if r[0] == "Storage Properties")
-        if "partitionOverwriteMode=dynamic" not in props:
-            raise RuntimeError(f"{self.table_id(table)} is not set up for day-by-day replacement")
-
-    def clear_day(self, table: Table, day: dt.date) -> None:
-        """Remove every row of one day from a day table."""
-        self.spark.sql(
-            f"ALTER TABLE {self.table_id(table)} DROP IF EXISTS "
-            f"PARTITION (`{schemas.DAY_COLUMN}` = DATE'{day.isoformat()}')"
-        )
-
-    def append(self, df: DataFrame, table: Table) -> None:
-        """Append rows to a day table."""
+            out.write.partitionBy(schemas.DAY_COLUMN).parquet(version)
+        self._complete_days(table, version, days)
+
+    def _complete_days(self, table: Table, version: str, days: Iterable[dt.date]) -> None:
+        """Mark a version as complete, with an empty folder for each day without rows, and switch to it."""
+        folders = {day: f"{version}/{schemas.DAY_COLUMN}={day.isoformat()}" for day in days}
+        for folder in folders.values():
+            self.files.mkdirs(folder)
+        self.files.touch(f"{version}/{COMPLETE}")
+        self._point_days(table, folders)
+
+    def _days(self, table: Table) -> set[dt.date]:
+        """Days that have a folder."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.table_id(table)}").collect()
+        return {dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in rows}
+
+    def _point_days(self, table: Table, folders: Mapping[dt.date, str]) -> None:
+        known = self._days(table)
+        places = {
+            day: f"PARTITION (`{schemas.DAY_COLUMN}` = DATE'{day.isoformat()}')" for day in folders
+        }
+        for day in sorted(known & set(folders)):
+            self.spark.sql(f"ALTER TABLE {self.table_id(table)} {places[day]} SET LOCATION '{folders[day]}'")
+        new = " ".join(f"{places[day]} LOCATION '{folders[day]}'" for day in sorted(set(folders) - known))
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.table_id(table)} ADD {new}")
+
+    def append(self, df: DataFrame, table: Table, days: Iterable[dt.date]) -> None:
+        """Append rows of ``days`` to a day table."""
+        missing = set(days) - self._days(table)
+        if missing:
+            self._complete_days(table, self._new_version(table), missing)
         schema = schemas.DAY_TABLES[table][0]
         target = self.spark.table(self.table_id(table)).columns
         bind_by_name(df, schema).select(*target).write.insertInto(self.table_id(table))
@@ -201,15 +258,6 @@ class Warehouse:
         return self.spark.createDataFrame(rows, schemas.TABLE_DAY_SUMMARY)
 
 
-def partition_days(warehouse: Warehouse, table: Table) -> list[dt.date]:
-    """Days that currently have a partition in a day table."""
-    out = []
-    for row in warehouse.spark.sql(f"SHOW PARTITIONS {warehouse.table_id(table)}").collect():
-        value = row[0].split("=", 1)[1]
-        out.append(dt.date.fromisoformat(value))
-    return sorted(out)
-
-
 def table_row_counts(warehouse: Warehouse, tables: Mapping[str, Table]) -> DataFrame:
     """Row count of each staged table, under its logical name."""
     rows = []

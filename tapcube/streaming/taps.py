@@ -63,7 +63,8 @@ def read_tap_stream(
 
 
 def staged_table_path(warehouse: Warehouse, table: tuple[str, str]) -> str:
-    return f"{warehouse.location(table[0])}/{table[1]}"
+    """Where a stream keeps its rows, apart from those of batch loads."""
+    return f"{warehouse.folder(table)}_stream"
 
 
 def stage_tap_stream(
@@ -139,7 +140,7 @@ def fold_batch(warehouse: Warehouse, lookups: TapInputs, batch: DataFrame) -> li
     new = matched_taps(inputs, days).distinct()
     stored = warehouse.read_days(schemas.UNIFIED_TABLE, days)
     fresh = new.join(stored, _null_safe_match(new, stored), "left_anti")
-    warehouse.append(fresh, schemas.UNIFIED_TABLE)
+    warehouse.append(fresh, schemas.UNIFIED_TABLE, days)
     unified_days = warehouse.read_days(schemas.UNIFIED_TABLE, days)
     for table in schemas.REPORT_TABLES:
         warehouse.replace_days(REPORT_BUILDERS[table](unified_days), table, days, days)
