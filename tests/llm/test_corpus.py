@@ -72,6 +72,13 @@ def test_near_copies(spark):
     assert got[93].class_id == 92 and got[92].kept and not got[93].kept
 
 
+def test_a_repeated_sentence_leaves_the_sketch_alike():
+    words = [f"w{i}" for i in range(400)]
+    once, twice = (near_dedup.shingle_hashes(near_dedup.word_hashes(" ".join([*t, ""]).encode()), 5) for t in (words, words[:212] + words[200:]))
+    assert near_dedup.aligned_similarity(once, twice) > 0.95
+    assert (near_dedup.sketch(once) == near_dedup.sketch(twice)).sum() >= 10
+
+
 def test_alignment_finds_the_longest_common_order():
     rng = random.Random(5)
     for _ in range(200):
