@@ -4,14 +4,20 @@ Word counts come from the whole training part of the corpus.  The recurrent
 model predicts frequent words one by one and all other words by group; within
 a group a word's share follows its count.  Counts of frequent words travel to
 the tasks, all others are joined by shuffle.
+
+The recurrent model learns from every training text.  One task starts it on a
+small even share of them; after that many tasks go on side by side, each on its
+own texts, and their weights are averaged at the end of each round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +31,16 @@ MODEL_WORDS = 2400
 GROUPS = 24
 #: A word that makes up at least this share of the training tokens is frequent, so there are at most as many as its inverse.
 FREQUENT_SHARE = 1 / (1 << 20)
-#: Training tokens, about, that the recurrent model is fitted on; counts use them all.
-FIT_TOKENS = 500_000
+#: Training tokens, about, that a single task starts the recurrent model on, before many tasks learn from the rest.
+START_TOKENS = 500_000
+#: Times that the tasks' weights are averaged; each round reads its own share of the texts.
+ROUNDS = 3
+#: Training tokens, about, of one task in a round.
+TASK_TOKENS = 1_000_000
+#: Longer texts are learned from in parts of so many tokens, so that they spread over tasks.
+PART_TOKENS = 1024
+#: Pieces in which weights travel to be averaged.
+PIECES = 8
 
 _LOWER = bytes(b + 32 if 0x41 <= b <= 0x5A else b for b in range(256))
 
@@ -82,7 +96,79 @@ class _Lexicon:
         return ids, np.where(known, self.counts[at], -1)
 
 
-def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TOKENS) -> DataFrame:
+def _parts(training: DataFrame, lexicon: _Lexicon, start_share: float) -> DataFrame:
+    """Every training text as ids, in parts, each with the round that learns from it: round 0 gets ``start_share`` of them.
+
+    Rounds are dealt by counting, so copies of a text spread like any others.
+    """
+    shared = training.sparkSession.sparkContext.broadcast(lexicon)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, offset = 0, TaskContext.get().partitionId() * 0.7548776662466927
+        for batch in batches:
+            parts = []
+            for text in batch.column(0).to_pylist():
+                ids = np.append(shared.value.look_up(token_hashes(text))[0], 0).astype("<i2")
+                parts += [np.append(~ids[i - 1 : i], ids[i : i + PART_TOKENS]).tobytes() if i else ids[:PART_TOKENS].tobytes() for i in range(0, len(ids), PART_TOKENS)]
+            places = (offset + (count + np.arange(len(parts))) * 0.6180339887498949) % 1
+            count += len(parts)
+            later = 1 + (places - start_share) / max(1 - start_share, 1e-9) * ROUNDS
+            rounds = np.where(places < start_share, 0, np.clip(later, 1, ROUNDS)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(rounds), pa.array(parts, pa.binary())], ["round", "ids"])
+
+    return training.select("text").mapInArrow(cut, "round int, ids binary")
+
+
+def _learned(parts: DataFrame, model: RecurrentModel, tasks: int, **how) -> dict[str, np.ndarray] | None:
+    """Weights after ``tasks`` tasks each went on from ``model`` with their own share of ``parts``: the mean by tokens."""
+    shared = parts.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sorted(ids for batch in batches for ids in batch.column(0).to_pylist())
+        if held:
+            own = deepcopy(shared.value)  # later tasks of this process start from the same weights
+            own.fit([np.frombuffer(ids, "<i2") for ids in held], **how)
+            tokens = sum(map(len, held)) // 2
+            pieces = np.array_split(np.concatenate([w.ravel() for w in own.p.values()]), PIECES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(PIECES), pa.int32()), pa.array([tokens] * PIECES, pa.int64()), pa.array([w.tobytes() for w in pieces], pa.binary())],
+                ["piece", "tokens", "weights"],
+            )
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for piece, tokens, weights in zip(*(c.to_pylist() for c in batch.columns)):
+                total = sums.setdefault(piece, [0, 0.0])
+                total[0] += tokens
+                total[1] = total[1] + tokens * np.frombuffer(weights, np.float32).astype(np.float64)
+        means = [(total / tokens).astype(np.float32).tobytes() for tokens, total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(means, pa.binary())], ["piece", "weights"])
+
+    learned = parts.select("ids").repartition(tasks).mapInArrow(learn, "piece int, tokens long, weights binary")
+    means = learned.repartition("piece").mapInArrow(average, "piece int, weights binary").collect()
+    if not means:
+        return None
+    flat = np.frombuffer(b"".join(r["weights"] for r in sorted(means, key=lambda r: r["piece"])), np.float32)
+    ends = np.cumsum([w.size for w in model.p.values()])
+    return {k: part.reshape(w.shape).copy() for (k, w), part in zip(model.p.items(), np.split(flat, ends[:-1]))}
+
+
+def fitted(training: DataFrame, lexicon: _Lexicon, tokens: int, start_tokens: int = START_TOKENS) -> RecurrentModel:
+    """The recurrent model after it has read all of ``training`` (text), which has ``tokens`` tokens."""
+    model = RecurrentModel(lexicon.modelled, GROUPS)
+    start_share = min(1.0, start_tokens / max(1, tokens))
+    parts = staged(_parts(training, lexicon, start_share), "training-parts")
+    model.p = _learned(parts.where("round = 0"), model, 1) or model.p
+    if start_share < 1:
+        tasks = int(np.ceil((tokens - start_tokens) / ROUNDS / TASK_TOKENS))
+        for turn in range(1, ROUNDS + 1):
+            own = parts.where(F.col("round") == turn)
+            model.p = _learned(own, model, tasks, epochs=1, most_lanes=256, rate=2e-3 / turn, least_steps=1) or model.p
+    return model
+
+
+def scored(docs: DataFrame, held_out: str = "held_out", start_tokens: int = START_TOKENS) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text, and the boolean ``held_out``); learns from the others.
 
     A text's tokens are its words and one end; a null text is empty and has only
@@ -107,12 +193,7 @@ def scored(docs: DataFrame, held_out: str = "held_out", fit_tokens: int = FIT_TO
         masses[group_of(r["word"])] -= r["c"] + 1
     lexicon = _Lexicon(frequent, masses, ends)
 
-    model = RecurrentModel(lexicon.modelled, GROUPS)
-    share = min(1.0, fit_tokens / max(1, tokens))
-    sample = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("text")
-    sequences = sorted((np.append(lexicon.look_up(token_hashes(r["text"]))[0], 0) for r in sample.collect()), key=lambda s: s.tobytes())
-    if sequences:
-        model.fit(sequences)
+    model = fitted(training, lexicon, tokens, start_tokens)
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

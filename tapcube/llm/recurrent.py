@@ -129,7 +129,7 @@ class RecurrentModel:
         return out
 
     def _stream(self, sequences: list[np.ndarray], most_lanes: int):
-        """Inputs, targets and sequence numbers (steps x lanes); -1 pads the ends of lanes."""
+        """Inputs, targets and sequence numbers (steps x lanes); -1 pads the ends of lanes, and ``~id`` is read but not predicted."""
         dealt = lanes(np.array([len(s) for s in sequences]), most_lanes)
         steps = max(sum(len(sequences[k]) for k in lane) for lane in dealt)
         targets, numbers = np.full((2, steps, len(dealt)), -1, np.int32)
@@ -137,7 +137,8 @@ class RecurrentModel:
             joined = np.concatenate([sequences[k] for k in lane])
             targets[: len(joined), i] = joined
             numbers[: len(joined), i] = np.repeat(lane, [len(sequences[k]) for k in lane])
-        inputs = np.vstack([np.zeros((1, len(dealt)), np.int32), np.maximum(targets[:-1], 0)])
+        inputs = np.vstack([np.zeros((1, len(dealt)), np.int32), np.where(targets < 0, ~targets, targets)[:-1]])
+        inputs[1:][numbers[1:] != numbers[:-1]] = 0
         return inputs, targets, numbers
 
     def score(self, sequences: list[np.ndarray], most_lanes: int = 256) -> np.ndarray:
@@ -159,11 +160,14 @@ class RecurrentModel:
             out += np.bincount(numbers[t : t + steps][real], weights=logs, minlength=len(out))
         return out
 
-    def fit(self, sequences: list[np.ndarray], epochs: int = 2, most_lanes: int = 48, rate: float = 4e-3) -> None:
-        """Truncated backpropagation through time: gradients stop at the start of a window, the state does not."""
+    def fit(self, sequences: list[np.ndarray], epochs: int = 2, most_lanes: int = 48, rate: float = 4e-3, least_steps: int = LEAST_STEPS) -> None:
+        """Truncated backpropagation through time: gradients stop at the start of a window, the state does not.
+
+        A sequence may be a later part of a text: it then begins with ``~id`` of the word before it.
+        """
         inputs, targets, _ = self._stream(sequences, most_lanes)
         windows = -(-len(inputs) // WINDOW)
-        epochs = max(epochs, -(-LEAST_STEPS // windows))
+        epochs = max(epochs, -(-least_steps // windows))
         adam = Adam(self.p, rate, epochs * windows)
         for _ in range(epochs):
             h = np.zeros((inputs.shape[1], self.hidden), np.float32)
@@ -196,5 +200,7 @@ class RecurrentModel:
             through = np.hstack([gates[:, : 2 * size], d_new * r])
             grads["state"] += before.T @ through
             carried = (d * z + through @ self.p["state"].T) * (inputs[t] != 0)[:, None]
-        np.add.at(grads["input"], inputs.ravel(), to_input.reshape(-1, 3 * size))
+        order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+        ids, starts = np.unique(inputs.ravel()[order], return_index=True)
+        grads["input"][ids] += np.add.reduceat(to_input.reshape(-1, 3 * size)[order], starts)
         return last

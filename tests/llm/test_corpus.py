@@ -165,6 +165,18 @@ def test_scores_beat_word_counts(spark):
     assert got[2].score > got[2].base_score
 
 
+def test_scores_learn_from_all_texts(spark, monkeypatch):
+    # one made-up text far longer than the start, and few others: what follows a word is told by the long one alone
+    monkeypatch.setattr(lm_scoring, "TASK_TOKENS", 20_000)
+    learned = []
+    whole = lm_scoring._learned
+    monkeypatch.setattr(lm_scoring, "_learned", lambda parts, *a, **k: learned.append(sum(int((np.frombuffer(r.ids, "<i2") >= 0).sum()) for r in parts.collect())) or whole(parts, *a, **k))
+    rows = [(0, "one two three four five six seven eight " * 15_000, False), (1, "one two three four five six seven eight " * 5, True), (2, "nine", False)]
+    got = by_id(lm_scoring.scored(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), start_tokens=5_000))
+    assert sum(learned) == got[1].train_tokens == 120_003 and learned[0] < 10_000 and len(learned) == 4
+    assert got[1].score > 0.2 * got[1].base_score
+
+
 def test_page_texts_of_unseen_pages():
     good = found = wanted = 0
     model = html_text.trained_labeller()
