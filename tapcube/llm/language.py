@@ -110,13 +110,14 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     the texts with the smallest hashes, each text once, so it does not depend on row order.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sizes = usable.groupBy("lang").count().collect()
+    # copies count once, as they are drawn once
+    sizes = usable.groupBy("lang").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()
     if not sizes:
         return LanguageModel([], np.zeros((0, FEATURES + 1), np.float32), {})
     # a hash threshold per language keeps the sample small before anything is sorted
     threshold = F.lit(None)
     for row in sizes:
-        threshold = F.when(F.col("lang") == row["lang"], min(1.0, 1.5 * per_language / row["count"])).otherwise(threshold)
+        threshold = F.when(F.col("lang") == row["lang"], min(1.0, 1.5 * per_language / row["texts"])).otherwise(threshold)
     drawn = usable.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < threshold).dropDuplicates(["lang", "text"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -158,6 +158,14 @@ def test_languages_and_empty_tables(spark, odd):
     assert repeated_passages.without_repeats(nothing).isEmpty()
 
 
+def test_languages_are_learned_from_among_copies(spark):
+    copies = spark.range(20_000).selectExpr("'de' AS lang", "'der und nicht mit' AS text")
+    assert language.fit_languages(copies, 5).families == [["de"]]
+    others = spark.range(40).selectExpr("'de' AS lang", "concat('das ist ', id) AS text")
+    english = spark.range(40).selectExpr("'en' AS lang", "concat('this was ', id) AS text")
+    assert language.fit_languages(copies.union(others).union(english), 20).families == [["de", "en"]]
+
+
 def test_scores_beat_word_counts(spark):
     rows = [(i, "one two three four five six seven eight " * 6 + f"w{i}", i % 7 == 2) for i in range(70)] + [(99, None, True)]
     got = by_id(lm_scoring.scored(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")))
