@@ -185,6 +185,12 @@ def test_scores_learn_from_all_texts(spark, monkeypatch):
     assert got[1].score > 0.2 * got[1].base_score
 
 
+def test_text_after_drawings_and_custom_elements():
+    for tag in ("<svg-icon></svg-icon>", "<title-bar>", "<select-menu/>", "<svg/>", "<svg class='a>b' />", "<svg><path/>no</svg>", "<SVG\n>no</SVG >", "<title>no</title>"):
+        assert " ".join(b.text for b in html_blocks.blocks(f"<div>{tag}<p>first</p><p>second</p></div>")) == "first second", tag
+    assert [b.text for b in html_blocks.blocks("<p>one <svg/>two</p>")] == ["one two"]
+
+
 def test_page_texts_of_unseen_pages():
     good = found = wanted = 0
     model = html_text.trained_labeller()
