@@ -117,6 +117,14 @@ def test_personal_data(spark):
     assert got[1].spans == got[2].spans == "" and got[1].base_sha256 == sha("")
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # public sample numbers in made-up sentences
+    british, german, norwegian = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    texts = [f"{british} Please", f"{german} BIC COBADEFFXXX", f"{german} {british} {norwegian} 7 A", f"{german}1 {british}x"]
+    got = by_id(personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[f.value for f in got[i].findings if f.kind == "iban"] for i in range(4)] == [[british], [german], [german, british, norwegian], []]
+
+
 def test_tokens_match_the_public_encoder():
     import tiktoken
 
