@@ -151,6 +151,7 @@ ASSIGNMENTS_TABLE = (STAGING, "dummy_realisasi_bus")
 SHELTERS_TABLE = (STAGING, "dummy_shelter_corridor")
 BUS_TAPS_TABLE = (STAGING, "dummy_transaksi_bus")
 STATION_TAPS_TABLE = (STAGING, "dummy_transaksi_halte")
+QUARANTINE_TABLE = (STAGING, "tap_quarantine")
 UNIFIED_TABLE = (STAGING, "dummy_union_transaksi")
 CARD_TYPE_TABLE = (CUBE, "dummy_agg_by_card_type")
 ROUTE_TABLE = (CUBE, "dummy_agg_by_route")

@@ -32,6 +32,19 @@ class Files:
             if s.getPath().getName().startswith("part-")
         )
 
+    def data_files(self, p: str) -> dict[str, int]:
+        """Bytes of each data file below ``p``, at any depth; readers skip hidden files, and so does this."""
+        found, files = {}, self.fs.listFiles(self._path(p), True) if self.exists(p) else None
+        while files is not None and files.hasNext():
+            status = files.next()
+            if not status.getPath().getName().startswith(("_", ".")):
+                found[status.getPath().toString()] = status.getLen()
+        return found
+
+    def modified(self, p: str) -> float:
+        """When ``p`` was last written, in seconds since 1970."""
+        return self.fs.getFileStatus(self._path(p)).getModificationTime() / 1000
+
     def replace(self, src: str, dst: str) -> None:
         """Move ``src`` onto ``dst``, replacing an older ``dst``."""
         fc = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
@@ -43,7 +56,7 @@ class Files:
         fc.rename(self._path(src), self._path(dst), options)
 
     def remove_own(self, p: str) -> None:
-        """Remove a scratch folder the caller created in the same call."""
+        """Remove a folder that the caller itself created in the same run."""
         self.fs.delete(self._path(p), True)
 
     def qualified(self, p: str) -> str:

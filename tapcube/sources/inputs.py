@@ -10,23 +10,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tapcube import schemas
 from tapcube.functions import corridor_code_to_text, parse_assignment_date
-
-# Stands for a quoted empty field while CSV text is read, so that it differs from NULL.
-_EMPTY_TEXT = "\x00empty\x00"
-
-# File names of the five inputs inside an input folder.
-INPUT_FILES = {
-    "route_lookup": "route_lookup",
-    "bus_assignments": "bus_assignments",
-    "shelter_corridors": "shelter_corridors",
-    "bus_taps": "bus_taps",
-    "station_taps": "station_taps",
+from tapcube.sources.csv_files import EMPTY_TEXT, csv_text
+
+# Names under which the source system delivers the five inputs as CSV files.
+DELIVERED_FILES = {
+    "route_lookup": "dummy_routes",
+    "bus_assignments": "dummy_realisasi_bus",
+    "shelter_corridors": "dummy_shelter_corridor",
+    "bus_taps": "dummy_transaksi_bus",
+    "station_taps": "dummy_transaksi_halte",
 }
 
 
@@ -45,37 +43,37 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return bind_by_name(spark.read.parquet(path), schema)
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | None = None,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read header CSV files.
-
-    Without a schema, column types are inferred.  With one, every column is
-    first read as text under its header name and then cast by name, so the
-    files' column order does not matter (Spark's own CSV schema binds by
-    position).  Fields may be double-quoted with inner quotes doubled; an
-    empty unquoted field is NULL, and a quoted one is empty text (NULL where
-    the column is not text).  ``multi_line`` allows line breaks inside
-    quoted fields, at the cost of reading each file in one task.
+def readable(text: Column, field: StructField) -> Column:
+    """A field's CSV text as its type; NULL if it is no valid value of it."""
+    if isinstance(field.dataType, StringType):
+        return F.when(text == EMPTY_TEXT, "").otherwise(text)
+    return F.when(text != EMPTY_TEXT, text).try_cast(field.dataType)
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read header CSV files, a file or a folder of them.
+
+    Columns are bound by header name, so their order does not matter and may
+    differ from file to file.  Fields may be double-quoted, with inner quotes doubled and
+    line breaks kept; an empty unquoted field is NULL, and a quoted one is empty
+    text (NULL where the column is not text).  A value that does not fit its
+    column's type fails the job with the column's name.  Large files are read by
+    many tasks.
+
+    Without a schema, Spark infers the column types; this reads each file in one
+    task and is meant for looking at unknown files.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-    )
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.option("inferSchema", False).option("emptyValue", _EMPTY_TEXT).csv(path)
-    fields = []
+        return spark.read.options(header=True, escape='"', multiLine=True, mode="FAILFAST", inferSchema=True).csv(path)
+    columns = []
     for field in schema.fields:
         text = F.col(f"`{field.name}`")
-        empty = F.lit("" if isinstance(field.dataType, StringType) else None)
-        fields.append(F.when(text == _EMPTY_TEXT, empty).otherwise(text).alias(field.name))
-    return bind_by_name(raw.select(fields), schema)
+        value = readable(text, field)
+        if not isinstance(field.dataType, StringType):
+            message = F.concat(F.lit(f"column {field.name} holds no valid {field.dataType.simpleString()}: "), text)
+            value = F.when(text.isNotNull() & (text != EMPTY_TEXT) & value.isNull(), F.raise_error(message).cast(field.dataType)).otherwise(value)
+        columns.append(value.alias(field.name))
+    return csv_text(spark, path, schema.fieldNames()).select(columns)
 
 
 def stage_route_lookup(raw: DataFrame) -> DataFrame:
@@ -130,25 +128,29 @@ class TapInputs:
         return TapInputs(self.routes, self.assignments, self.shelters, bus_taps, station_taps)
 
 
-def _path(input_dir: str, name: str, fmt: str) -> str:
-    return f"{input_dir.rstrip('/')}/{INPUT_FILES[name]}.{fmt}"
+RAW_SCHEMAS = {
+    "route_lookup": schemas.ROUTE_LOOKUP,
+    "bus_assignments": schemas.BUS_ASSIGNMENTS_RAW,
+    "shelter_corridors": schemas.SHELTER_CORRIDORS_RAW,
+    "bus_taps": schemas.BUS_TAPS,
+    "station_taps": schemas.STATION_TAPS,
+}
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One raw input of ``input_dir`` with its raw column types, from Parquet or else from CSV."""
-    raw_schema = {
-        "route_lookup": schemas.ROUTE_LOOKUP,
-        "bus_assignments": schemas.BUS_ASSIGNMENTS_RAW,
-        "shelter_corridors": schemas.SHELTER_CORRIDORS_RAW,
-        "bus_taps": schemas.BUS_TAPS,
-        "station_taps": schemas.STATION_TAPS,
-    }[name]
-    try:
-        return scan_parquet(spark, _path(input_dir, name, "parquet"), raw_schema)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    return scan_csv(spark, _path(input_dir, name, "csv"), raw_schema)
+    """One raw input of ``input_dir`` with its raw column types.
+
+    Read from ``<name>.parquet``, or else ``<name>.csv``, or else the CSV file or
+    folder under the name the source system gives it.
+    """
+    folder, schema = input_dir.rstrip("/"), RAW_SCHEMAS[name]
+    for path, scan in ((f"{name}.parquet", scan_parquet), (f"{name}.csv", scan_csv)):
+        try:
+            return scan(spark, f"{folder}/{path}", schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return scan_csv(spark, f"{folder}/{DELIVERED_FILES[name]}.csv", schema)
 
 
 def load_inputs(spark: SparkSession, input_dir: str) -> TapInputs:

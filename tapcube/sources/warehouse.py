@@ -9,7 +9,8 @@ Rows are never replaced in place.  Each load or replacement writes a new version
 folder below its table's folder, marks it as complete, and then points the table
 or its days to it.  A job that fails before the mark changes nothing, readers of
 the old version are not disturbed, and a new process finds each table and day in
-its newest complete version, also without a lasting catalog.  Older versions stay
+its newest complete version, also without a lasting catalog.  ``remove_superseded``
+deletes older versions that the same object wrote; those of earlier processes stay
 on storage until the owner's retention rules remove them.  One writer per table
 is assumed.
 
@@ -40,6 +41,9 @@ Table = tuple[str, str]
 #: Empty file that marks a version folder as complete.
 COMPLETE = "_COMPLETE"
 
+#: Bytes that one data file of a compacted day may hold.
+FILE_BYTES = 128 << 20
+
 
 def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -53,6 +57,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
         self.prefix = prefix
+        self._written: dict[Table, list[str]] = {}
         if not prefix and self._taken():
             self.prefix = f"w{zlib.crc32(self.files.qualified(self.root).encode()):08x}_"
         for namespace in (schemas.STAGING, schemas.CUBE):
@@ -82,7 +87,9 @@ class Warehouse:
     # -- versions ---------------------------------------------------------
     def _new_version(self, table: Table) -> str:
         """A fresh folder whose name sorts after all earlier ones."""
-        return f"{self.folder(table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.folder(table)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._written.setdefault(table, []).append(version)
+        return version
 
     def _versions(self, table: Table) -> list[str]:
         """Complete versions of a table, oldest first."""
@@ -90,6 +97,15 @@ class Warehouse:
         names = sorted(self.files.list_dirs(folder)) if self.files.exists(folder) else []
         return [f"{folder}/{n}" for n in names if n.startswith("v") and self.files.exists(f"{folder}/{n}/{COMPLETE}")]
 
+    def _day_folders(self, table: Table) -> dict[dt.date, list[str]]:
+        """Each day's folders in complete versions, oldest first; the last is the one in use."""
+        found: dict[dt.date, list[str]] = {}
+        for version in self._versions(table):
+            for name in self.files.list_dirs(version):
+                if name.startswith(f"{schemas.DAY_COLUMN}="):
+                    found.setdefault(dt.date.fromisoformat(name.split("=", 1)[1]), []).append(f"{version}/{name}")
+        return found
+
     # -- creation -------------------------------------------------------
     def _known(self, table: Table) -> bool:
         return self.spark.catalog.tableExists(f"{self.database(table[0])}.{table[1]}")
@@ -104,12 +120,7 @@ class Warehouse:
                 f"CREATE TABLE IF NOT EXISTS {self.table_id(table)} ({_ddl(schema)}) USING parquet "
                 f"PARTITIONED BY (`{schemas.DAY_COLUMN}`) LOCATION '{self.folder(table)}'"
             )
-            newest = {}
-            for version in self._versions(table):
-                for name in self.files.list_dirs(version):
-                    if name.startswith(f"{schemas.DAY_COLUMN}="):
-                        newest[dt.date.fromisoformat(name.split("=", 1)[1])] = f"{version}/{name}"
-            self._point_days(table, newest)
+            self._point_days(table, {day: folders[-1] for day, folders in self._day_folders(table).items()})
 
     # -- whole tables ---------------------------------------------------
     def replace_table(self, df: DataFrame, table: Table) -> None:
@@ -224,6 +235,64 @@ class Warehouse:
         target = self.spark.table(self.table_id(table)).columns
         bind_by_name(df, schema).select(*target).write.insertInto(self.table_id(table))
 
+    # -- upkeep ---------------------------------------------------------
+    def compact_days(self, table: Table, file_bytes: int = FILE_BYTES) -> dict[dt.date, tuple[int, int]]:
+        """Rewrite days that many appends have split into more files than their size needs.
+
+        A day of up to ``file_bytes`` becomes one file, a larger one as many as
+        that takes.  Rows are kept as they are, repeats included, and a day is
+        switched to its new files in one step.  Days that are compact already are
+        not touched.  Returns each day's number of files before and after.
+        """
+        folders = {day: own[-1] for day, own in self._day_folders(table).items()}
+        before = {day: self.files.data_files(folder) for day, folder in folders.items()}
+        wanted = {day: max(1, -(-sum(files.values()) // file_bytes)) for day, files in before.items()}
+        # merging may shrink a day, so its number of files is noted when it is done
+        scattered = {
+            day: wanted[day] for day, files in before.items()
+            if len(files) > wanted[day] and not self.files.exists(f"{folders[day]}/_compact-{len(files)}")
+        }
+        if scattered:
+            parts = F.create_map(*(F.lit(x) for pair in scattered.items() for x in pair))[F.col(schemas.DAY_COLUMN)]
+            rows = self.read_days(table, scattered).withColumn("_part", F.monotonically_increasing_id() % parts)
+            version = self._new_version(table)
+            rows.repartition(schemas.DAY_COLUMN, "_part").drop("_part").write.partitionBy(schemas.DAY_COLUMN).parquet(version)
+            for day in scattered:
+                folder = f"{version}/{schemas.DAY_COLUMN}={day.isoformat()}"
+                self.files.touch(f"{folder}/_compact-{len(self.files.data_files(folder))}")
+            self._complete_days(table, version, scattered)
+        after = {day: len(self.files.data_files(own[-1])) for day, own in self._day_folders(table).items()}
+        return {day: (len(files), after[day]) for day, files in before.items()}
+
+    def _superseded(self, table: Table) -> dict[str, float]:
+        """Folders that ``table`` is no longer read from, with the time at which each was replaced."""
+        if table in schemas.DAY_TABLES:
+            replaced = [pair for own in self._day_folders(table).values() for pair in zip(own, own[1:])]
+            return {old: self.files.modified(f"{new.rsplit('/', 1)[0]}/{COMPLETE}") for old, new in replaced}
+        versions = self._versions(table)
+        return {old: self.files.modified(f"{new}/{COMPLETE}") for old, new in zip(versions, versions[1:])}
+
+    def remove_superseded(self, table: Table, before: dt.datetime | None = None) -> tuple[int, int]:
+        """Delete data of ``table`` that was replaced before a time (default: now); return files and bytes removed.
+
+        Readers may still be at data replaced lately; a ``before`` in the past
+        leaves it to them.  Only folders that this object wrote are deleted, also
+        those of its writes that failed.  Whenever this stops, the table still
+        reads in full.
+        """
+        limit = (before or dt.datetime.now()).timestamp()
+        own = self._written.get(table, [])
+        complete = set(self._versions(table))
+        gone = {f: t for f, t in self._superseded(table).items() if any(f == v or f.startswith(f"{v}/") for v in own)}
+        # the name of a version holds the time at which its write began
+        gone |= {v: int(v.rsplit("/v", 1)[1].split("-")[0]) / 1e9 for v in own if v not in complete and self.files.exists(v)}
+        removed = {}
+        for folder, since in gone.items():
+            if since <= limit:
+                removed |= self.files.data_files(folder)
+                self.files.remove_own(folder)
+        return len(removed), sum(removed.values())
+
     def day_summary(
         self, tables: Iterable[Table], days: Iterable[dt.date] | None = None
     ) -> DataFrame:
