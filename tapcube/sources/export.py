@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructType
 
 from tapcube import schemas
+from tapcube.functions import date_stamp
 from tapcube.sources.files import Files
 
 
@@ -76,13 +77,13 @@ def export_report_days(
     keys = [f.name for f in schema.fields if f.name != schemas.DAY_COLUMN and not f.name.startswith("jumlah_")]
     day = schemas.DAY_COLUMN
     data = report.select(
-        F.date_format(day, "yyyyMMdd").alias("_stamp"),
+        date_stamp(day).alias("_stamp"),
         F.lit(1).alias("_order"),
         *[F.col(k) for k in keys],
         render_line(schema).alias("line"),
     )
     headers = (
-        report.select(F.date_format(day, "yyyyMMdd").alias("_stamp"))
+        report.select(date_stamp(day).alias("_stamp"))
         .distinct()
         .select(
             "_stamp",
@@ -111,31 +112,6 @@ def export_report_days(
     return written
 
 
-def export_quoted_csv(df: DataFrame, path: str, schema: StructType) -> None:
-    """Write ``df`` as one CSV file at ``path`` with type-dependent quoting."""
-    spark = df.sparkSession
-    files = Files(spark, path)
-    parent = path.rsplit("/", 1)[0]
-    scratch = f"{parent}/_export-{uuid.uuid4().hex}"
-    keys = [f.name for f in schema.fields]
-    data = df.select(F.lit(1).alias("_order"), *keys, render_line(schema).alias("line"))
-    header = spark.range(1).select(
-        F.lit(0).alias("_order"),
-        *[F.lit(None).cast(schema[k].dataType).alias(k) for k in keys],
-        F.lit(header_line(schema)).alias("line"),
-    )
-    (
-        header.unionByName(data)
-        .repartition(1)
-        .sortWithinPartitions("_order", *[F.col(k).asc_nulls_last() for k in keys])
-        .select("line")
-        .write.text(scratch)
-    )
-    parts = files.list_parts(scratch)
-    files.replace(parts[0], path)
-    files.remove_own(scratch)
-
-
 def read_exported_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """Lines of exported files as (file_name, line), the line feed excluded."""
     paths = list(paths)

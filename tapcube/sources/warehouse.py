@@ -41,6 +41,9 @@ Table = tuple[str, str]
 #: Empty file that marks a version folder as complete.
 COMPLETE = "_COMPLETE"
 
+#: Rows of an appended batch in one file.
+FILE_ROWS = 1_000_000
+
 #: Bytes that one data file of a compacted day may hold.
 FILE_BYTES = 128 << 20
 
@@ -138,6 +141,26 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.table_id(table)}")
         self.spark.sql(f"CREATE TABLE {self.table_id(table)} ({_ddl(schema)}) USING parquet LOCATION '{version}'")
 
+    def append_once(self, df: DataFrame, table: Table, key: str) -> None:
+        """Append rows to a staged table, unless rows under ``key`` were appended before.
+
+        Files are written aside and named after ``key`` and their number, which
+        follows from the number of rows.  An attempt that stopped half-way is
+        therefore overwritten by the next one, never added to it.
+        """
+        if not self._versions(table):
+            self.replace_table(df.limit(0), table)
+        version = self._versions(table)[-1]
+        done, rows = f"{version}/_appended-{key}", df.count()
+        if not rows or self.files.exists(done):
+            return
+        aside = f"{version}/_aside-{uuid.uuid4().hex}"
+        df.repartition(-(-rows // FILE_ROWS)).write.parquet(aside)
+        for number, part in enumerate(self.files.list_parts(aside)):
+            self.files.replace(part, f"{version}/part-{key}-{number:05d}.parquet")
+        self.files.touch(done)
+        self.files.remove_own(aside)
+
     def _current(self, table: Table) -> DataFrame:
         """The table as stored now.
 

@@ -6,10 +6,9 @@
 """
 
 from tapcube.streaming.taps import (
-    read_staged_stream,
     read_tap_stream,
     stage_tap_stream,
     unified_tap_stream,
 )
 
-__all__ = ["read_staged_stream", "read_tap_stream", "stage_tap_stream", "unified_tap_stream"]
+__all__ = ["read_tap_stream", "stage_tap_stream", "unified_tap_stream"]

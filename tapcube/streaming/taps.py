@@ -4,10 +4,9 @@ Taps arrive as Parquet files in a landing folder, in ingestion order, and any
 file may hold taps of any earlier day.  Two jobs read them:
 
 ``stage_tap_stream``
-    Appends every raw row, typed by name, to the staged tap table with
-    Spark's file sink.  The sink's commit log makes each input file count
-    exactly once across stops and restarts, and readers of the table path see
-    only committed files.
+    Appends every raw row, typed by name, to the staged tap table that batch
+    loads fill too.  A micro-batch carries its number, under which the table
+    takes it once, so a batch replayed after a stop adds nothing.
 
 ``unified_tap_stream``
     One query over the bus and station streams together.  Each micro-batch
@@ -33,6 +32,7 @@ file may hold taps of any earlier day.  Two jobs read them:
 from __future__ import annotations
 
 import functools
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +62,6 @@ def read_tap_stream(
     return bind_by_name(reader.parquet(landing_dir), schema)
 
 
-def staged_table_path(warehouse: Warehouse, table: tuple[str, str]) -> str:
-    """Where a stream keeps its rows, apart from those of batch loads."""
-    return f"{warehouse.folder(table)}_stream"
-
-
 def stage_tap_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -82,24 +77,21 @@ def stage_tap_stream(
     are all kept, as the batch load keeps them.
     """
     table = schemas.BUS_TAPS_TABLE if channel == schemas.BUS_SOURCE else schemas.STATION_TAPS_TABLE
+    stream = f"{zlib.crc32(checkpoint_dir.encode()):08x}"
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            warehouse.append_once(batch, table, f"{stream}-{batch_id}")
+        finally:
+            batch.unpersist()
+
     taps = read_tap_stream(spark, landing_dir, channel, max_files_per_trigger)
-    writer = (
-        taps.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", staged_table_path(warehouse, table))
-    )
+    writer = taps.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_staged_stream(warehouse: Warehouse, channel: str) -> DataFrame:
-    """The rows a staged-tap stream has committed so far."""
-    table = schemas.BUS_TAPS_TABLE if channel == schemas.BUS_SOURCE else schemas.STATION_TAPS_TABLE
-    spark = warehouse.spark
-    return bind_by_name(spark.read.parquet(staged_table_path(warehouse, table)), tap_schema(channel))
-
-
 _ALL_TAP_COLUMNS = (
     "uuid",
     "waktu_transaksi",
