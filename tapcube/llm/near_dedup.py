@@ -5,6 +5,10 @@ hashes (repeated shingles are told apart by their occurrence number) and keeps
 them in text order, so it answers to edit similarity, not to word counts alone.
 Texts that share a sketch value are compared by aligning their shingles within
 the band that the similarity threshold leaves open.
+
+A line that stands in very many texts makes unlike texts share a value.  Where
+many unlike texts are left in one bucket, it is split by a longer sample of the
+same order, which such a line seldom fills.
 """
 
 from __future__ import annotations
@@ -26,31 +30,42 @@ SIMILARITY = 0.8
 #: Sketch values per text, and shingles in each: texts of similarity 0.8 share one with probability over 0.9999.
 SAMPLES = 20
 ORDERED = 4
+#: Shingles of the longer samples, and unlike texts above which a bucket is split by them.
+LONGER = 8
+CROWD = 24
+#: Texts that a task turns into Python objects at a time.
+SLICE = 256
 #: Growth per turn of the number of members of a bucket that the others are compared with.
 LEADERS = 8
 
 
-def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED) -> np.ndarray:
-    """``samples`` sketch values of a text, given the hashes of its shingles in order."""
+def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED, longer: int = LONGER) -> tuple[np.ndarray, np.ndarray]:
+    """``samples`` sketch values of a text, given the hashes of its shingles in order, and as many longer ones.
+
+    A longer value also covers the shingles of its short one.  Short texts keep
+    theirs below two thirds of their shingles, so that one change leaves some alike.
+    """
     order = np.argsort(shingles, kind="stable")
     new = np.concatenate([[True], np.diff(shingles[order]) != 0])
     places = np.arange(len(order))
     occurrence = np.zeros(len(order), np.uint64)
     occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
     labelled = mix(shingles + occurrence)
-    out = np.empty(samples, np.uint64)
+    longer = max(ordered, min(longer, 2 * len(shingles) // 3))
+    least = np.empty((samples, min(longer, len(shingles))), np.int64)
     for i in range(samples):
         ranked = (labelled ^ (labelled >> np.uint64(29)) ^ np.uint64(i * 0x632BE59BD9B4E019 & (1 << 64) - 1)) * np.uint64(2 * i * 0x9E3779B97F4A7 + 0x94D049BB133111EB)
-        if len(ranked) > ordered:
-            least = np.sort(np.argpartition(ranked, ordered)[:ordered])
-        else:
-            least = np.arange(len(ranked))
-        value = np.uint64(i)
-        with np.errstate(over="ignore"):
-            for shingle in shingles[least]:
-                value = mix(value * np.uint64(31) + shingle)
-        out[i] = value
-    return out
+        chosen = np.argpartition(ranked, longer)[:longer] if len(ranked) > longer else places
+        least[i] = chosen[np.argsort(ranked[chosen])]
+    return _values(shingles, least[:, :ordered]), _values(shingles, least)
+
+
+def _values(shingles: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One hash per row of places, over their shingles in text order."""
+    value = np.arange(len(places), dtype=np.uint64)
+    for column in shingles[np.sort(places, axis=1)].T:
+        value = mix(value * np.uint64(31) + column)
+    return value
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
@@ -98,18 +113,23 @@ def set_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
+    """For each row its id, a digest of its words, and its sketch values, short and longer ones."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, values = [], []
-            for text in batch.column(1).to_pylist():
-                spaced = spaced_words(text)
-                digests.append(hashlib.md5(spaced or b"\0" + (text or "").encode()).digest())
-                values.append(sketch(shingle_hashes(word_hashes(spaced), shingle)).view(np.int64) if spaced else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(digests, pa.binary()), pa.array(values, pa.list_(pa.int64()))], ["id", "digest", "sketch"]
-            )
+            for begin in range(0, batch.num_rows, SLICE):
+                digests, values = [], ([], [])
+                part = batch.slice(begin, SLICE)
+                for text in part.column(1).to_pylist():
+                    spaced = spaced_words(text)
+                    digests.append(hashlib.md5(spaced or b"\0" + (text or "").encode()).digest())
+                    for own, found in zip(values, sketch(shingle_hashes(word_hashes(spaced), shingle)) if spaced else ((), ())):
+                        own.append(np.asarray(found, np.uint64).view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(digests, pa.binary()), *(pa.array(v, pa.list_(pa.int64())) for v in values)], ["id", "digest", "sketch", "longer"]
+                )
 
-    return docs.mapInArrow(rows, "id long, digest binary, sketch array<long>")
+    return docs.mapInArrow(rows, "id long, digest binary, sketch array<long>, longer array<long>")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
@@ -117,8 +137,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [word_hashes(spaced_words(t)).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "words"])
+            for begin in range(0, batch.num_rows, SLICE):
+                part = batch.slice(begin, SLICE)
+                packed = [word_hashes(spaced_words(t)).astype("<u4").tobytes() for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["id", "words"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,12 +169,16 @@ def _leaders(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame | None:
-    """Classes (node, component) of the texts that are linked within ``buckets`` (id, bucket); None without links.
+    """Classes (node, component) of the texts that are linked within ``buckets`` (id, bucket, longer); None without links.
 
     In each turn all members of a bucket are compared with its leaders of other
     classes. The leaders then leave the bucket, and so do buckets with a single
     class left, until none remains: no pair of different classes is missed, and
     the members of one class are not compared with each other.
+
+    After the first turn, copies of one text are one class.  A bucket in which more than
+    ``CROWD`` members remain is then one of unlike texts, and is split by
+    ``longer``, once; what the split leaves together is compared as before.
     """
     members = staged(buckets.withColumn("class", F.col("id")), "buckets")
     classes = compared = None
@@ -171,9 +197,13 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
             classes = staged(components(known), "classes")
             members = members.join(classes, members["id"] == classes["node"], "left").select(
-                "id", "bucket", F.coalesce("component", "class").alias("class")
+                "id", "bucket", "longer", F.coalesce("component", "class").alias("class")
             )
         members = staged(members, "members")
+        if turn == 0:
+            crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
+            split = F.when(F.col("n").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "longer"))
+            members = staged(members.join(crowded, "bucket", "left").select("id", split.alias("bucket"), "longer", "class"), "split")
         several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
         members = staged(members.join(several, "bucket", "left_semi"), "buckets")
         turn += 1
@@ -199,8 +229,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     sketches = staged(_sketches(texts, shingle), "sketches")
     # texts with the same words count once from here on
-    distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first")).select("digest", "first.id", "first.sketch")
-    buckets = distinct.select("id", F.posexplode("sketch")).select("id", F.xxhash64("pos", "col").alias("bucket"))
+    distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch", "longer")).alias("first")).select("first.*")
+    buckets = distinct.select("id", F.posexplode(F.arrays_zip("sketch", "longer"))).select("id", F.xxhash64("pos", "col.sketch").alias("bucket"), "col.longer")
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     classes = _linked_classes(buckets.join(crowded, "bucket", "left_semi"), texts, shingle, similarity)
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")

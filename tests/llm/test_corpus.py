@@ -72,11 +72,29 @@ def test_near_copies(spark):
     assert got[93].class_id == 92 and got[92].kept and not got[93].kept
 
 
+def test_near_copies_beside_a_very_common_line(spark, monkeypatch):
+    # made-up texts: unlike ones that share a line, and edited copies of some of them
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    line = [word() for _ in range(30)]
+    unlike = [[word() for _ in range(rng.randint(20, 60))] + line for _ in range(400)]
+    edited = [t[:i] + [word()] + t[i + 1 :] for t in unlike[::4] for i in (3, 9)]
+    texts = [" ".join(t) for t in unlike + edited]
+    shingles = [near_dedup.shingle_hashes(near_dedup.word_hashes((t + " ").encode()), 5) for t in texts]
+    links = {(i, j) for i in range(len(texts)) for j in range(i) if near_dedup.set_similarity(shingles[i], shingles[j]) >= 0.8 and near_dedup.aligned_similarity(shingles[i], shingles[j]) >= 0.8}
+    compared, verified = [], near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *a: compared.append(pairs.count()) or verified(pairs, *a))
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    found = sum(got[i].class_id == got[j].class_id for i, j in links)
+    assert len(links) > 200 and found >= 0.99 * len(links)
+    assert sum(compared) < 30 * len(texts)  # of 600 * 599 / 2 pairs
+
+
 def test_a_repeated_sentence_leaves_the_sketch_alike():
     words = [f"w{i}" for i in range(400)]
     once, twice = (near_dedup.shingle_hashes(near_dedup.word_hashes(" ".join([*t, ""]).encode()), 5) for t in (words, words[:212] + words[200:]))
     assert near_dedup.aligned_similarity(once, twice) > 0.95
-    assert (near_dedup.sketch(once) == near_dedup.sketch(twice)).sum() >= 10
+    assert (near_dedup.sketch(once)[0] == near_dedup.sketch(twice)[0]).sum() >= 10
 
 
 def test_alignment_finds_the_longest_common_order():
