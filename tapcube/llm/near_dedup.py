@@ -157,9 +157,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
 
 
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
-    """A few members of each bucket, more with each turn, spread over its classes."""
+    """All members of small buckets, and a few of each other one, more with each turn, spread over its classes."""
+    class_part = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS if turn else 1))
     parts = [
-        F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS if turn else 1)).alias("class_part"),
+        F.when(F.col("small"), F.col("id")).otherwise(class_part).alias("class_part"),
         F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(LEADERS ** max(turn - 1, 0))).alias("id_part"),
     ]
     first = F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "class")).alias("first")
@@ -178,9 +179,10 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
 
     After the first turn, copies of one text are one class.  A bucket in which more than
     ``CROWD`` members remain is then one of unlike texts, and is split by
-    ``longer``, once; what the split leaves together is compared as before.
+    ``longer``, once; what the split leaves together is compared as before.  From
+    then on, buckets of up to ``CROWD`` members are compared in full in one turn.
     """
-    members = staged(buckets.withColumn("class", F.col("id")), "buckets")
+    members = staged(buckets.select("*", F.col("id").alias("class"), F.lit(False).alias("small")), "buckets")
     classes = compared = None
     turn = 0
     while not members.isEmpty():
@@ -197,15 +199,15 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
             classes = staged(components(known), "classes")
             members = members.join(classes, members["id"] == classes["node"], "left").select(
-                "id", "bucket", "longer", F.coalesce("component", "class").alias("class")
+                "id", "bucket", "longer", F.coalesce("component", "class").alias("class"), "small"
             )
         members = staged(members, "members")
         if turn == 0:
             crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
             split = F.when(F.col("n").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "longer"))
             members = staged(members.join(crowded, "bucket", "left").select("id", split.alias("bucket"), "longer", "class"), "split")
-        several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x != y").select("bucket")
-        members = staged(members.join(several, "bucket", "left_semi"), "buckets")
+        several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), (F.count(F.lit(1)) <= CROWD).alias("small"))
+        members = staged(members.drop("small").join(several.where("x != y").select("bucket", "small"), "bucket"), "buckets")
         turn += 1
     return classes
 
