@@ -6,9 +6,9 @@ them in text order, so it answers to edit similarity, not to word counts alone.
 Texts that share a sketch value are compared by aligning their shingles within
 the band that the similarity threshold leaves open.
 
-A line that stands in very many texts makes unlike texts share a value.  Where
-many unlike texts are left in one bucket, it is split by a longer sample of the
-same order, which such a line seldom fills.
+A line that stands in very many texts makes unlike texts share a value.  Texts
+of buckets that such lines crowd are dealt anew, by their rarest shingles: so
+many of them that any two texts similar enough share at least one.
 """
 
 from __future__ import annotations
@@ -30,40 +30,30 @@ SIMILARITY = 0.8
 #: Sketch values per text, and shingles in each: texts of similarity 0.8 share one with probability over 0.9999.
 SAMPLES = 20
 ORDERED = 4
-#: Shingles of the longer samples, and unlike texts above which a bucket is split by them.
-LONGER = 8
+#: Members above which a bucket of unlike texts is split by rare shingles.
 CROWD = 24
+#: Counters of the table that tells common shingles from rare ones, as a power of two; shingles share them by hash.
+COUNTER_BITS = 18
 #: Texts that a task turns into Python objects at a time.
 SLICE = 256
 #: Growth per turn of the number of members of a bucket that the others are compared with.
 LEADERS = 8
 
 
-def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED, longer: int = LONGER) -> tuple[np.ndarray, np.ndarray]:
-    """``samples`` sketch values of a text, given the hashes of its shingles in order, and as many longer ones.
-
-    A longer value also covers the shingles of its short one.  Short texts keep
-    theirs below two thirds of their shingles, so that one change leaves some alike.
-    """
+def sketch(shingles: np.ndarray, samples: int = SAMPLES, ordered: int = ORDERED) -> np.ndarray:
+    """``samples`` sketch values of a text, given the hashes of its shingles in order."""
     order = np.argsort(shingles, kind="stable")
     new = np.concatenate([[True], np.diff(shingles[order]) != 0])
     places = np.arange(len(order))
     occurrence = np.zeros(len(order), np.uint64)
     occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
     labelled = mix(shingles + occurrence)
-    longer = max(ordered, min(longer, 2 * len(shingles) // 3))
-    least = np.empty((samples, min(longer, len(shingles))), np.int64)
+    least = np.empty((samples, min(ordered, len(shingles))), np.int64)
     for i in range(samples):
         ranked = (labelled ^ (labelled >> np.uint64(29)) ^ np.uint64(i * 0x632BE59BD9B4E019 & (1 << 64) - 1)) * np.uint64(2 * i * 0x9E3779B97F4A7 + 0x94D049BB133111EB)
-        chosen = np.argpartition(ranked, longer)[:longer] if len(ranked) > longer else places
-        least[i] = chosen[np.argsort(ranked[chosen])]
-    return _values(shingles, least[:, :ordered]), _values(shingles, least)
-
-
-def _values(shingles: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """One hash per row of places, over their shingles in text order."""
-    value = np.arange(len(places), dtype=np.uint64)
-    for column in shingles[np.sort(places, axis=1)].T:
+        least[i] = np.argpartition(ranked, ordered)[:ordered] if len(ranked) > ordered else places
+    value = np.arange(samples, dtype=np.uint64)
+    for column in shingles[np.sort(least, axis=1)].T:
         value = mix(value * np.uint64(31) + column)
     return value
 
@@ -113,27 +103,26 @@ def set_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
-    """For each row its id, a digest of its words, and its sketch values, short and longer ones."""
+    """For each row its id, a digest of its words, and its sketch values."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, SLICE):
-                digests, values = [], ([], [])
+                digests, values = [], []
                 part = batch.slice(begin, SLICE)
                 for text in part.column(1).to_pylist():
                     spaced = spaced_words(text)
                     digests.append(hashlib.md5(spaced or b"\0" + (text or "").encode()).digest())
-                    for own, found in zip(values, sketch(shingle_hashes(word_hashes(spaced), shingle)) if spaced else ((), ())):
-                        own.append(np.asarray(found, np.uint64).view(np.int64))
+                    values.append(sketch(shingle_hashes(word_hashes(spaced), shingle)).view(np.int64) if spaced else ())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(digests, pa.binary()), *(pa.array(v, pa.list_(pa.int64())) for v in values)], ["id", "digest", "sketch", "longer"]
+                    [part.column(0), pa.array(digests, pa.binary()), pa.array(values, pa.list_(pa.int64()))], ["id", "digest", "sketch"]
                 )
 
-    return docs.mapInArrow(rows, "id long, digest binary, sketch array<long>, longer array<long>")
+    return docs.mapInArrow(rows, "id long, digest binary, sketch array<long>")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Those pairs (a, b) of ids whose texts are similar enough."""
+def _packed_words(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The word hashes of the texts with those ids, four bytes each, written once."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,20 +131,78 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
                 packed = [word_hashes(spaced_words(t)).astype("<u4").tobytes() for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["id", "words"])
 
+    return staged(with_small(docs, staged(ids.distinct(), "named"), "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
+
+
+def _shingles(packed: pa.BinaryScalar, shingle: int) -> np.ndarray:
+    return shingle_hashes(np.frombuffer(packed.as_buffer(), "<u4").astype(np.uint64), shingle)
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Those pairs (a, b) of ids whose texts are similar enough."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                a, b = (shingle_hashes(np.frombuffer(z.as_buffer(), "<u4").astype(np.uint64), shingle) for z in (x, y))
+                a, b = _shingles(x, shingle), _shingles(y, shingle)
                 keep.append(set_similarity(a, b) >= similarity and aligned_similarity(a, b, similarity) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    named = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    words = staged(with_small(docs, staged(named, "named"), "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
+    words = _packed_words(docs, pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))))
     both = pairs.join(words.toDF("b", "y"), "b").join(words.toDF("a", "x"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def rarest(shingles: np.ndarray, commonness: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """The rarest distinct shingles of a text, one more than a text of that similarity can lack.
+
+    Two texts whose distinct shingles are that similar have one of these in
+    common, whatever order ``commonness`` (by leading bits of the hash) gives.
+    """
+    distinct = np.unique(shingles)
+    shared = int(np.ceil(similarity * len(distinct) - 1e-9))
+    order = np.argsort(commonness[_counters(distinct)], kind="stable")
+    return distinct[order[: len(distinct) - shared + 1]]
+
+
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _by_rare_shingles(words: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Buckets (id, bucket) of the texts that share one of their rarest shingles, counted over all of ``words``."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for packed in batch.column("words"):
+                np.add.at(counts, _counters(np.unique(_shingles(packed, shingle))), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+    # one row per counter, so at most 2 ** COUNTER_BITS of them
+    totals = words.mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    commonness = np.zeros(1 << COUNTER_BITS, np.uint8)
+    commonness[totals["counter"].to_numpy()] = 4 * np.log2(1 + totals["n"].to_numpy())
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, SLICE):
+                part = batch.slice(begin, SLICE)
+                rare = [rarest(_shingles(packed, shingle), commonness, similarity).view(np.int64) for packed in part.column("words")]
+                ids = np.repeat(part.column("id").to_numpy(), [len(r) for r in rare])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(rare))], ["id", "bucket"])
+
+    return words.mapInArrow(dealt, "id long, bucket long")
+
+
+def _unlike(members: DataFrame) -> DataFrame:
+    """``members`` of buckets that hold several classes, with ``small`` true for buckets of up to ``CROWD`` members."""
+    several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), (F.count(F.lit(1)) <= CROWD).alias("small"))
+    return staged(members.select("id", "bucket", "class").join(several.where("x != y").select("bucket", "small"), "bucket"), "buckets")
+
+
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
     """All members of small buckets, and a few of each other one, more with each turn, spread over its classes."""
     class_part = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS if turn else 1))
@@ -170,17 +217,18 @@ def _leaders(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame | None:
-    """Classes (node, component) of the texts that are linked within ``buckets`` (id, bucket, longer); None without links.
+    """Classes (node, component) of the texts that are linked within ``buckets`` (id, bucket); None without links.
 
     In each turn all members of a bucket are compared with its leaders of other
     classes. The leaders then leave the bucket, and so do buckets with a single
     class left, until none remains: no pair of different classes is missed, and
     the members of one class are not compared with each other.
 
-    After the first turn, copies of one text are one class.  A bucket in which more than
-    ``CROWD`` members remain is then one of unlike texts, and is split by
-    ``longer``, once; what the split leaves together is compared as before.  From
-    then on, buckets of up to ``CROWD`` members are compared in full in one turn.
+    After the first turn, most copies of one text are one class.  A bucket in which more
+    than ``CROWD`` members of several classes remain is then one of unlike texts;
+    its members are dealt to new buckets by their rarest shingles, which keeps
+    every pair that is similar enough together.  From then on, buckets of up to
+    ``CROWD`` members are compared in full in one turn.
     """
     members = staged(buckets.select("*", F.col("id").alias("class"), F.lit(False).alias("small")), "buckets")
     classes = compared = None
@@ -199,15 +247,14 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
             classes = staged(components(known), "classes")
             members = members.join(classes, members["id"] == classes["node"], "left").select(
-                "id", "bucket", "longer", F.coalesce("component", "class").alias("class"), "small"
+                "id", "bucket", F.coalesce("component", "class").alias("class"), "small"
             )
-        members = staged(members, "members")
+        members = _unlike(members)
         if turn == 0:
-            crowded = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD)
-            split = F.when(F.col("n").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "longer"))
-            members = staged(members.join(crowded, "bucket", "left").select("id", split.alias("bucket"), "longer", "class"), "split")
-        several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), (F.count(F.lit(1)) <= CROWD).alias("small"))
-        members = staged(members.drop("small").join(several.where("x != y").select("bucket", "small"), "bucket"), "buckets")
+            crowded = staged(members.where("not small").select("id", "class").distinct(), "crowded")
+            if not crowded.isEmpty():
+                rare = _by_rare_shingles(_packed_words(docs, crowded.select("id")), shingle, similarity)
+                members = _unlike(members.where("small").select("id", "bucket", "class").unionByName(rare.join(crowded, "id").select("id", "bucket", "class")))
         turn += 1
     return classes
 
@@ -231,8 +278,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: float =
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     sketches = staged(_sketches(texts, shingle), "sketches")
     # texts with the same words count once from here on
-    distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch", "longer")).alias("first")).select("first.*")
-    buckets = distinct.select("id", F.posexplode(F.arrays_zip("sketch", "longer"))).select("id", F.xxhash64("pos", "col.sketch").alias("bucket"), "col.longer")
+    distinct = sketches.where("id is not null").groupBy("digest").agg(F.min(F.struct("id", "sketch")).alias("first")).select("first.*")
+    buckets = distinct.select("id", F.explode("sketch").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     classes = _linked_classes(buckets.join(crowded, "bucket", "left_semi"), texts, shingle, similarity)
     copies = sketches.groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")

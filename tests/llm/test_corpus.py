@@ -90,11 +90,21 @@ def test_near_copies_beside_a_very_common_line(spark, monkeypatch):
     assert sum(compared) < 30 * len(texts)  # of 600 * 599 / 2 pairs
 
 
+def test_similar_texts_share_a_rare_shingle():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        commonness = rng.integers(0, 9, 1 << near_dedup.COUNTER_BITS)  # any order will do
+        a = rng.integers(0, 1 << 63, rng.integers(1, 60)).astype(np.uint64)
+        b = np.concatenate([a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 63, rng.integers(0, 6)).astype(np.uint64)])
+        if len(b) and near_dedup.set_similarity(a, b) >= 0.8:
+            assert np.isin(near_dedup.rarest(a, commonness), near_dedup.rarest(b, commonness)).any()
+
+
 def test_a_repeated_sentence_leaves_the_sketch_alike():
     words = [f"w{i}" for i in range(400)]
     once, twice = (near_dedup.shingle_hashes(near_dedup.word_hashes(" ".join([*t, ""]).encode()), 5) for t in (words, words[:212] + words[200:]))
     assert near_dedup.aligned_similarity(once, twice) > 0.95
-    assert (near_dedup.sketch(once)[0] == near_dedup.sketch(twice)[0]).sum() >= 10
+    assert (near_dedup.sketch(once) == near_dedup.sketch(twice)).sum() >= 10
 
 
 def test_alignment_finds_the_longest_common_order():
