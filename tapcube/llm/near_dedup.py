@@ -241,7 +241,7 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
-        links = staged(_verified(pairs, docs, shingle, similarity), "verified")
+        links = pairs if pairs.isEmpty() else staged(_verified(pairs, docs, shingle, similarity), "verified")
         members = members.join(leaders.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti")
         if not links.isEmpty():
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
