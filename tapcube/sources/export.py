@@ -27,6 +27,7 @@ from pyspark.sql.types import BooleanType, DateType, StructType
 
 from tapcube import schemas
 from tapcube.functions import date_stamp
+from tapcube.sources.csv_files import EMPTY_TEXT, csv_text
 from tapcube.sources.files import Files
 
 
@@ -121,3 +122,25 @@ def read_exported_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
         F.col("value").alias("line"),
     )
+
+
+def read_exported_reports(spark: SparkSession, folder: str, table: tuple[str, str]) -> tuple[DataFrame, list[dt.date]]:
+    """The rows of a report's exported files in ``folder``, typed, and the days that the files are named after or hold.
+
+    NULL and empty text are written alike and both come back as NULL.  Whole
+    numbers may end in ``.0``, as some exports write them beside a NULL.
+    """
+    schema = schemas.DAY_TABLES[table][0]
+    start = f"{table[1]}.csv_"
+    names = [p.rsplit("/", 1)[-1] for p in Files(spark, folder).data_files(folder)]
+    days = {dt.datetime.strptime(n[len(start):], "%Y%m%d.csv").date() for n in names if n.startswith(start)}
+    if not days:
+        return spark.createDataFrame([], schema), []
+    text = csv_text(spark, f"{folder.rstrip('/')}/{start}*.csv", schema.names)
+
+    def typed(field) -> Column:
+        value = F.nullif(F.col(field.name), F.lit(EMPTY_TEXT))
+        return (F.regexp_replace(value, r"\.0$", "") if field.dataType.typeName() == "long" else value).cast(field.dataType).alias(field.name)
+
+    rows = text.select(*map(typed, schema.fields))
+    return rows, sorted(days | {r[0] for r in rows.select(schemas.DAY_COLUMN).distinct().collect()})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapcube import schemas
@@ -13,7 +14,9 @@ from tapcube.operators.reports import REPORT_BUILDERS
 from tapcube.plans import jobs, upkeep
 from tapcube.plans.locations import new_run_dir
 from tapcube.plans.queries import new_warehouse
+from tapcube.sources.export import export_report_days
 from tapcube.sources.inputs import DELIVERED_FILES, load_inputs, read_raw
+from tapcube.sources.jdbc import replace_jdbc_days, replace_jdbc_table
 from tests.conftest import data_dir, rows_of_spark
 
 
@@ -126,3 +129,41 @@ def test_superseded_files_go(spark):
         assert r.row_count == len(before[t]) and rows_of_spark(warehouse.read_table(t)) == before[t]
         assert {f.rsplit("/", 1)[1] for f in warehouse.files.data_files(warehouse.folder(t))} == {f.rsplit("/", 1)[1] for f in warehouse.read_table(t).inputFiles()}
     assert all(r.files_removed == 0 for r in upkeep.remove_superseded_files(warehouse).collect()) and warehouse.files.data_files(out) == exported
+
+
+def test_exported_reports_come_back(spark):
+    first, second, third = (dt.date(2026, 3, d) for d in (1, 2, 3))
+    # made-up names that a careless reader would change
+    rows = [(first, "007", 'NA, "x"\nnull', True, 2, 7000), (first, " a ", "", None, 1, None), (second, None, "1.0", False, 3, 0)]
+    folder, table = new_run_dir(spark, "exported"), schemas.ROUTE_TABLE
+    export_report_days(spark.createDataFrame(rows, schemas.ROUTE_REPORT), table, folder)
+    fares = spark.createDataFrame([(first, None, True, 1, 5), (first, 3500, True, 1, 3500)], schemas.FARE_REPORT)
+    fares = fares.withColumn("fare_int", F.col("fare_int").cast("decimal(20,1)"))
+    export_report_days(fares, schemas.FARE_TABLE, folder, fares.schema)  # writes 3500.0
+    warehouse = new_warehouse(spark)
+    warehouse.init()
+    old = [(second, "old", "old", True, 9, 9), (third, "kept", "kept", True, 9, 9)]
+    warehouse.replace_days(spark.createDataFrame(old, schemas.ROUTE_REPORT), table, [second, third])
+    for _ in range(2):
+        got = upkeep.import_exported_reports(warehouse, folder)
+        want = [rows[0], (first, " a ", None, None, 1, None), rows[2]]
+        names = schemas.ROUTE_REPORT.names
+        assert Counter(map(tuple, got.where("table_name = 'cube.dummy_agg_by_route'").select(names).collect())) == Counter(want)
+        assert Counter(map(tuple, warehouse.read_days(table).collect())) == Counter([*want, old[1]])
+        assert {r.fare_int for r in warehouse.read_days(schemas.FARE_TABLE).collect()} == {None, 3500}
+    assert warehouse.read_days(schemas.CARD_TYPE_TABLE).isEmpty()
+
+
+def test_days_of_a_database_table_change_together(spark):
+    days = [dt.date(2026, 3, d) for d in range(1, 5)]
+    url = "jdbc:derby:memory:changed-days;create=true"
+    report = lambda *rows: spark.createDataFrame([(days[d], fare, True, 1, fare) for d, fare in rows], schemas.FARE_REPORT)
+    stored = lambda: Counter((r[schemas.DAY_COLUMN], r.fare_int) for r in spark.read.jdbc(url, "fares").collect())
+    replace_jdbc_table(report((0, 10), (1, 20), (1, 21), (2, 30)), url, "fares")
+    for _ in range(2):
+        # a row of a day that was not chosen stays out, and a chosen day without rows is cleared
+        replace_jdbc_days(report((0, 99), (1, 22), (3, 40)), url, "fares", days[1:])
+        assert stored() == Counter([(days[0], 10), (days[1], 22), (days[3], 40)])
+    with pytest.raises(Exception, match="(?i)unknown_column"):
+        replace_jdbc_days(report((1, 50)).withColumn("unknown_column", F.lit(1)), url, "fares", days)
+    assert stored() == Counter([(days[0], 10), (days[1], 22), (days[3], 40)])
