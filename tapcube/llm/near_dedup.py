@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapcube.llm.graph import components
@@ -171,7 +171,10 @@ def _counters(shingles: np.ndarray) -> np.ndarray:
 
 
 def _by_rare_shingles(words: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Buckets (id, bucket) of the texts that share one of their rarest shingles, counted over all of ``words``."""
+    """Buckets (id, bucket, size, rest) of the texts that share one of their rarest shingles, counted over all of ``words``.
+
+    ``size`` is the number of the text's distinct shingles, and ``rest`` how many of them are no rarer than the bucket's.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -190,17 +193,32 @@ def _by_rare_shingles(words: DataFrame, shingle: int, similarity: float) -> Data
         for batch in batches:
             for begin in range(0, batch.num_rows, SLICE):
                 part = batch.slice(begin, SLICE)
-                rare = [rarest(_shingles(packed, shingle), commonness, similarity).view(np.int64) for packed in part.column("words")]
-                ids = np.repeat(part.column("id").to_numpy(), [len(r) for r in rare])
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(rare))], ["id", "bucket"])
+                distinct = [np.unique(_shingles(packed, shingle)) for packed in part.column("words")]
+                rare = [rarest(d, commonness, similarity).view(np.int64) for d in distinct]
+                ids, sizes = (np.repeat(v, [len(r) for r in rare]) for v in (part.column("id").to_numpy(), [len(d) for d in distinct]))
+                rest = sizes - np.concatenate([np.arange(len(r)) for r in rare])
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (ids, np.concatenate(rare), sizes, rest)], ["id", "bucket", "size", "rest"])
+
+    return words.mapInArrow(dealt, "id long, bucket long, size long, rest long")
+
 
-    return words.mapInArrow(dealt, "id long, bucket long")
+#: Columns of a text in a bucket; the last two are NULL in buckets of sketch values.
+MEMBER = ["id", "bucket", "class", "size", "rest"]
+
+
+def _can_be_similar(similarity: float) -> Column:
+    """False for a text and a leader that share too little if the bucket's shingle is the rarest one in both.
+
+    If it is not, they also meet in the bucket of the rarest one.
+    """
+    most = F.least("rest", "leader_rest")
+    return F.col("size").isNull() | (most * (1 + similarity) >= similarity * (F.col("size") + F.col("leader_size")) - 1e-6)
 
 
 def _unlike(members: DataFrame) -> DataFrame:
     """``members`` of buckets that hold several classes, with ``small`` true for buckets of up to ``CROWD`` members."""
     several = members.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), (F.count(F.lit(1)) <= CROWD).alias("small"))
-    return staged(members.select("id", "bucket", "class").join(several.where("x != y").select("bucket", "small"), "bucket"), "buckets")
+    return staged(members.select(MEMBER).join(several.where("x != y").select("bucket", "small"), "bucket"), "buckets")
 
 
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
@@ -210,9 +228,10 @@ def _leaders(members: DataFrame, turn: int) -> DataFrame:
         F.when(F.col("small"), F.col("id")).otherwise(class_part).alias("class_part"),
         F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(LEADERS ** max(turn - 1, 0))).alias("id_part"),
     ]
-    first = F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "class")).alias("first")
+    first = F.min(F.struct(F.xxhash64("id").alias("rank"), "id", "class", "size", "rest")).alias("first")
     return members.groupBy("bucket", *parts).agg(first).select(
-        "bucket", F.col("first.id").alias("leader"), F.col("first.class").alias("leader_class")
+        "bucket", F.col("first.id").alias("leader"), F.col("first.class").alias("leader_class"),
+        F.col("first.size").alias("leader_size"), F.col("first.rest").alias("leader_rest"),
     )
 
 
@@ -230,12 +249,12 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
     every pair that is similar enough together.  From then on, buckets of up to
     ``CROWD`` members are compared in full in one turn.
     """
-    members = staged(buckets.select("*", F.col("id").alias("class"), F.lit(False).alias("small")), "buckets")
+    members = staged(buckets.select("*", F.col("id").alias("class"), *(F.lit(None).cast("long").alias(c) for c in MEMBER[3:]), F.lit(False).alias("small")), "buckets")
     classes = compared = None
     turn = 0
     while not members.isEmpty():
         leaders = staged(_leaders(members, turn), "leaders")
-        pairs = members.join(leaders, "bucket").where("class != leader_class")
+        pairs = members.join(leaders, "bucket").where((F.col("class") != F.col("leader_class")) & _can_be_similar(similarity))
         pairs = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
         if compared is not None:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
@@ -247,14 +266,14 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
             classes = staged(components(known), "classes")
             members = members.join(classes, members["id"] == classes["node"], "left").select(
-                "id", "bucket", F.coalesce("component", "class").alias("class"), "small"
+                "id", "bucket", F.coalesce("component", "class").alias("class"), "size", "rest", "small"
             )
         members = _unlike(members)
         if turn == 0:
             crowded = staged(members.where("not small").select("id", "class").distinct(), "crowded")
             if not crowded.isEmpty():
                 rare = _by_rare_shingles(_packed_words(docs, crowded.select("id")), shingle, similarity)
-                members = _unlike(members.where("small").select("id", "bucket", "class").unionByName(rare.join(crowded, "id").select("id", "bucket", "class")))
+                members = _unlike(members.where("small").select(MEMBER).unionByName(rare.join(crowded, "id").select(MEMBER)))
         turn += 1
     return classes
 
