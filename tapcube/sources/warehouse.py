@@ -27,6 +27,7 @@ import time
 import uuid
 import zlib
 from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -276,10 +277,13 @@ class Warehouse:
             if len(files) > wanted[day] and not self.files.exists(f"{folders[day]}/_compact-{len(files)}")
         }
         if scattered:
-            parts = F.create_map(*(F.lit(x) for pair in scattered.items() for x in pair))[F.col(schemas.DAY_COLUMN)]
-            rows = self.read_days(table, scattered).withColumn("_part", F.monotonically_increasing_id() % parts)
+            # each new file is written by a task of its own, which so handles no more than a file's rows
+            first = dict(zip(scattered, accumulate(scattered.values(), initial=0)))
+            place, parts = (F.create_map(*(F.lit(x) for pair in m.items() for x in pair))[F.col(schemas.DAY_COLUMN)] for m in (first, scattered))
+            task = (place + F.monotonically_increasing_id() % parts).cast("int")
             version = self._new_version(table)
-            rows.repartition(schemas.DAY_COLUMN, "_part").drop("_part").write.partitionBy(schemas.DAY_COLUMN).parquet(version)
+            rows = self.read_days(table, scattered).withColumn("_task", task)
+            rows.repartitionById(sum(scattered.values()), "_task").drop("_task").write.partitionBy(schemas.DAY_COLUMN).parquet(version)
             for day in scattered:
                 folder = f"{version}/{schemas.DAY_COLUMN}={day.isoformat()}"
                 self.files.touch(f"{folder}/_compact-{len(self.files.data_files(folder))}")

@@ -111,6 +111,19 @@ def test_compaction_keeps_rows_and_stops(spark):
     assert 1 <= small[days[0]] <= 4 and upkeep.compact_stored_days(warehouse, table, size // 2).count() == 4 and _newest(warehouse, table) == again
 
 
+def test_each_compacted_file_has_a_task_of_its_own(spark):
+    inputs = load_inputs(spark, data_dir("sf0.001"))
+    days = tap_ops.service_day_span(inputs)[:12]
+    warehouse, table = new_warehouse(spark), schemas.UNIFIED_TABLE
+    warehouse.init()
+    for _ in range(2):
+        warehouse.append(tap_ops.unified_taps(inputs, days), table, days)
+    upkeep.compact_stored_days(warehouse, table)
+    files = [f.rsplit("/", 1)[1] for folder in _newest(warehouse, table).values() for f in warehouse.files.data_files(folder)]
+    # a file's name begins with the number of the task that wrote it
+    assert len(files) == len(days) == len({"-".join(f.split("-")[:2]) for f in files})
+
+
 def test_superseded_files_go(spark):
     inputs = load_inputs(spark, data_dir("sf0.001"))
     warehouse, out = new_warehouse(spark), new_run_dir(spark, "exports")
