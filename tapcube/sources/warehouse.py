@@ -43,7 +43,7 @@ Table = tuple[str, str]
 COMPLETE = "_COMPLETE"
 
 #: Rows of an appended batch in one file.
-FILE_ROWS = 1_000_000
+FILE_ROWS = 500_000
 
 #: Bytes that one data file of a compacted day may hold.
 FILE_BYTES = 128 << 20
