@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,21 +73,29 @@ def fare_cube_by_period(unified: DataFrame) -> DataFrame:
     """Exact riders and fares per day, week and month: in total, by card type, by route and by fare.
 
     Each split is given once over both directions and once for each of them.  Rows are merged
-    per card before they are dealt to splits, and riders are counted in two steps,
-    so no group needs all of its taps in one task.
+    per card and day, and then dealt to tasks by card.  A task so sees all days of its cards, and
+    tells by itself how many riders it adds to each group; only these numbers are moved again.
     """
-    keys = ["card_type_var", *_ROUTE, "fare_int", "gate_in_boo"]
-    starts = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), s.alias("start")) for p, s in (("day", F.col(DAY)), ("week", F.trunc(DAY, "week")), ("month", F.trunc(DAY, "month"))))))
-    cards = unified.select(starts.alias("p"), *keys, "card_number_var", F.col("fare_int").alias("fare")).groupBy("p", *keys, "card_number_var").agg(F.sum("fare").alias("fare"))
-    kinds = {f.name: f.dataType for f in schemas.UNIFIED_TAPS.fields}
-    groups = F.explode(F.array(*(
-        F.struct(
-            F.lit(split).alias("split"), F.lit(directed).alias("by_direction"),
-            *((F.col(k) if k in own or (directed and k == "gate_in_boo") else F.lit(None).cast(kinds[k])).alias(k) for k in keys),
-        )
-        for split, own in _SPLITS.items() for directed in (False, True)
-    )))
-    dealt = cards.select("p", groups.alias("g"), "card_number_var", "fare")
-    return dealt.groupBy("p", "g").agg(F.count_distinct("card_number_var").alias("jumlah_pelanggan"), F.sum("fare").alias("jumlah_amount")).select(
-        "p.period", F.col("p.start").alias("period_start"), "g.split", "g.by_direction", *(f"g.{k}" for k in keys), "jumlah_pelanggan", "jumlah_amount"
-    )
+    keys, card, fare = ["card_type_var", *_ROUTE, "fare_int", "gate_in_boo"], F.col("card_number_var"), F.col("fare")
+    # taps without a card are few rows once they are merged
+    days = unified.select(DAY, *keys, card, F.col("fare_int").alias("fare")).groupBy(DAY, *keys, card).agg(F.sum("fare").alias("fare")).repartition(card)
+    gate, kinds = F.col("gate_in_boo"), {f.name: f.dataType for f in schemas.UNIFIED_TAPS.fields}
+    sides = {"both": F.lit(True), "entry": gate.eqNullSafe(True), "exit": gate.eqNullSafe(False), "unknown": gate.isNull()}
+    directions = {"both": None, "entry": True, "exit": False, "unknown": None}
+    parts = []
+    for period, start in (("day", F.col(DAY)), ("week", F.trunc(DAY, "week")), ("month", F.trunc(DAY, "month"))):
+        for split, own in _SPLITS.items():
+            cards = days.groupBy(start.alias("period_start"), *own, card).agg(
+                *(F.max(on).alias(f"on_{s}") for s, on in sides.items()), *(F.sum(F.when(on, fare)).alias(f"fare_{s}") for s, on in sides.items())
+            )
+            groups = cards.groupBy("period_start", *own).agg(F.array(*(
+                F.struct(
+                    F.lit(s != "both").alias("by_direction"), F.lit(directions[s]).cast("boolean").alias("gate_in_boo"), F.max(f"on_{s}").alias("present"),
+                    F.count(F.when(F.col(f"on_{s}"), card)).alias("jumlah_pelanggan"), F.sum(f"fare_{s}").alias("jumlah_amount"),
+                ) for s in sides
+            )).alias("sides"))
+            parts.append(groups.select("*", F.explode("sides").alias("side")).where("side.present").select(
+                F.lit(period).alias("period"), "period_start", F.lit(split).alias("split"), "side.by_direction",
+                *(F.col(k) if k in own else F.lit(None).cast(kinds[k]).alias(k) for k in keys[:-1]), "side.gate_in_boo", "side.jumlah_pelanggan", "side.jumlah_amount",
+            ))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapcube import schemas
-from tapcube.operators import stations, trips
+from tapcube.operators import revenue, stations, trips
 from tapcube.plans import demand, demand_sql
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -115,3 +115,15 @@ def test_revenue_levels_by_hand(spark):
     inputs = TapInputs(shelters=spark.createDataFrame([("A", "1", None), ("A", "2", None)], schemas.SHELTER_CORRIDORS), station_taps=spark.createDataFrame(rows, schemas.STATION_TAPS), **empty)
     (row,) = revenue_overcount(inputs).collect()
     assert tuple(row)[2:] == (40, 20, 10, 10)
+
+
+def test_riders_of_periods_are_counted_card_by_card(spark):
+    # made-up taps: one card on two days and in both directions, one without a direction, and one tap without a card
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    rows = [(first, "x", "1", "one", 10, True, 7), (second, "x", "1", "one", 10, False, 7), (second, "x", "1", "one", 5, None, 8), (second, "x", "1", "one", None, True, None)]
+    names = "waktu_transaksi date, card_type_var string, route_code string, route_name string, fare_int long, gate_in_boo boolean, card_number_var long"
+    cube = revenue.fare_cube_by_period(spark.createDataFrame(rows, names))
+    got = {(r.by_direction, r.gate_in_boo): (r.jumlah_pelanggan, r.jumlah_amount) for r in cube.where("period = 'week' AND split = 'route'").collect()}
+    assert got == {(False, None): (2, 25), (True, True): (1, 10), (True, False): (1, 10), (True, None): (1, 5)}
+    # the rows of a card meet in one task before they are counted for the groups
+    assert "RepartitionByExpression [card_number_var" in cube._jdf.queryExecution().optimizedPlan().toString()
