@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tapcube.sources.csv_files import csv_text
 from tapcube.sources.inputs import scan_csv
 
 SCHEMA = StructType([StructField("name", StringType()), StructField("n", LongType()), StructField("note", StringType())])
@@ -72,3 +73,10 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
         csv.writer(f).writerows([["code", "day"], [7, "2026-03-01"], [8, "two\nlines"]])
     df = scan_csv(spark, str(tmp_path))
     assert dict(df.dtypes) == {"code": "int", "day": "string"} and df.count() == 2
+
+
+def test_a_record_is_parsed_once_for_all_columns(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("a,b,c\n1,2,3\n")
+    rows = csv_text(spark, str(tmp_path / "rows.csv"), ["c", "a", "b"])
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert [tuple(r) for r in rows.collect()] == [("3", "1", "2")]
