@@ -20,7 +20,8 @@ heavy groups of exact copies collapse before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from tapcube.sources.inputs import TapInputs, bind_by_name
 
 Days = Iterable[dt.date] | None
 
+# Successful taps that one task merges and writes.
+TASK_TAPS = 500_000
+
 
 def filter_successful(taps: DataFrame) -> DataFrame:
     """Keep taps whose status is exactly ``S`` (not ``s``, ``S `` or NULL)."""
@@ -241,6 +245,26 @@ def unified_taps(inputs: TapInputs, days: Days = None, channels: Iterable[str] |
     return dedupe_taps(matched_taps(inputs, days, channels))
 
 
+def unified_days(inputs: TapInputs, taps_by_day: Mapping[dt.date, int]) -> DataFrame:
+    """The unified tap table for days with that many successful taps, each task holding rows of one day.
+
+    A day gets one task for every ``TASK_TAPS`` taps.  Equal rows go to the same
+    task and are merged there, and routes are named last, so each tap moves
+    once and without its route's name.
+    """
+    days = sorted(taps_by_day)
+    schema = StructType([f for f in schemas.UNIFIED_TAPS.fields if f.name != "route_name"])
+    coded = align_to_schema(union_channels(matched_bus_taps(inputs, days), matched_station_taps(inputs, days)), schema)
+    if not days:
+        return align_to_schema(name_routes(coded, inputs.routes))
+    tasks = {day: -(-taps_by_day[day] // TASK_TAPS) for day in days}
+    first = dict(zip(days, accumulate(tasks.values(), initial=0)))
+    start, number = (F.create_map(*(F.lit(x) for pair in m.items() for x in pair))[F.col(schemas.DAY_COLUMN)] for m in (first, tasks))
+    task = (start + F.pmod(F.xxhash64(*coded.columns), number)).cast("int")
+    merged = dedupe_taps(coded.withColumn("_task", task).repartitionById(sum(tasks.values()), "_task")).drop("_task")
+    return align_to_schema(name_routes(merged, inputs.routes))
+
+
 def bus_channel_day(inputs: TapInputs, day: dt.date) -> DataFrame:
     """The bus half of one day's unified taps."""
     return unified_taps(inputs, [day], [schemas.BUS_SOURCE])
@@ -251,20 +275,25 @@ def station_channel_day(inputs: TapInputs, day: dt.date) -> DataFrame:
     return unified_taps(inputs, [day], [schemas.STATION_SOURCE])
 
 
-def service_days_present(inputs: TapInputs, days: Days = None) -> list[dt.date]:
-    """Days among ``days`` (or any day) that have at least one successful tap.
+def successful_taps_by_day(inputs: TapInputs, days: Days = None) -> dict[dt.date, int]:
+    """Successful taps of each day among ``days`` (or any day) that has some, in order of days.
 
     Exactly the days on which the unified table, and so every report, has
     rows.  Reads only the time and status columns, with both filters pushed
-    to the scan and the distinct pre-aggregated per task; the result is at
+    to the scan and the counts pre-aggregated per task; the result is at
     most one value per calendar day.
     """
     parts = [
         successful_taps(t, days).select(to_service_date("waktu_transaksi").alias("d"))
         for t in (inputs.bus_taps, inputs.station_taps)
     ]
-    rows = parts[0].unionByName(parts[1]).distinct().collect()
-    return sorted(r["d"] for r in rows)
+    rows = parts[0].unionByName(parts[1]).groupBy("d").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict(sorted((r["d"], r["n"]) for r in rows))
+
+
+def service_days_present(inputs: TapInputs, days: Days = None) -> list[dt.date]:
+    """Days among ``days`` (or any day) that have at least one successful tap."""
+    return list(successful_taps_by_day(inputs, days))
 
 
 def service_day_span(inputs: TapInputs) -> list[dt.date]:

@@ -19,14 +19,14 @@ also cuts the lineage between the expensive merge and the three reports.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
 from tapcube import schemas
 from tapcube.operators.reports import REPORT_BUILDERS
-from tapcube.operators.taps import service_day_span, service_days_present, unified_taps
+from tapcube.operators.taps import service_day_span, service_days_present, successful_taps_by_day, unified_days
 from tapcube.sources.export import export_report_days
 from tapcube.sources.inputs import TapInputs
 from tapcube.sources.warehouse import Warehouse
@@ -89,10 +89,10 @@ def staged_inputs(warehouse: Warehouse) -> TapInputs:
 
 
 def replace_unified_days(
-    warehouse: Warehouse, inputs: TapInputs, days: list[dt.date], present: list[dt.date]
+    warehouse: Warehouse, inputs: TapInputs, days: list[dt.date], present: Mapping[dt.date, int]
 ) -> None:
-    """Replace ``days`` of the unified table from the inputs."""
-    warehouse.replace_days(unified_taps(inputs, days), schemas.UNIFIED_TABLE, days, present)
+    """Replace ``days`` of the unified table from the inputs; ``present`` counts the successful taps of those that have any."""
+    warehouse.replace_days(unified_days(inputs, present), schemas.UNIFIED_TABLE, days, present, dealt=True)
 
 
 def replace_report_days(
@@ -137,9 +137,9 @@ def rebuild_days(
     """
     days = sorted(set(days))
     warehouse.init()
-    present = service_days_present(inputs, days)
+    present = successful_taps_by_day(inputs, days)
     replace_unified_days(warehouse, inputs, days, present)
-    replace_report_days(warehouse, days, present, out_dir)
+    replace_report_days(warehouse, days, list(present), out_dir)
     return warehouse.day_summary(list(schemas.DAY_TABLES), days)
 
 

@@ -196,6 +196,7 @@ class Warehouse:
         table: Table,
         days: Iterable[dt.date],
         present_days: Iterable[dt.date] | None = None,
+        dealt: bool = False,
     ) -> None:
         """Make ``days`` of ``table`` hold exactly the rows of ``df`` on those days.
 
@@ -203,7 +204,7 @@ class Warehouse:
         the caller knows them, no extra pass over ``df`` is needed.  The other
         requested days become empty.  Days not requested are untouched.  When several days are
         written, the rows are first rebalanced by day, so a task writes a file
-        for a few days, not for every day.
+        for a few days, not for every day; ``dealt`` says that they already are.
         """
         days = sorted(set(days))
         if not days:
@@ -218,7 +219,7 @@ class Warehouse:
         version = self._new_version(table)
         if present:
             out = rows.select(*target)
-            if len(present) > 1:
+            if len(present) > 1 and not dealt:
                 # Cluster rows by day before writing so each task writes few
                 # day folders; adaptive execution splits a heavy day and
                 # merges light ones into tasks of the advisory size.

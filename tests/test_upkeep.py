@@ -180,3 +180,16 @@ def test_days_of_a_database_table_change_together(spark):
     with pytest.raises(Exception, match="(?i)unknown_column"):
         replace_jdbc_days(report((1, 50)).withColumn("unknown_column", F.lit(1)), url, "fares", days)
     assert stored() == Counter([(days[0], 10), (days[1], 22), (days[3], 40)])
+
+
+def test_building_days_moves_each_tap_once(spark, monkeypatch):
+    monkeypatch.setattr(tap_ops, "TASK_TAPS", 100)
+    inputs = load_inputs(spark, data_dir("sf0.001"))
+    inputs = inputs.with_taps(inputs.bus_taps.unionByName(inputs.bus_taps), inputs.station_taps)
+    counts = tap_ops.successful_taps_by_day(inputs)
+    built = tap_ops.unified_days(inputs, counts)
+    moves = [line for line in built._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert sum("_task" in line for line in moves) == 1 and not any("uuid" in line for line in moves)
+    by_task = built.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(schemas.DAY_COLUMN).alias("days")).collect()
+    assert {r.days for r in by_task} == {1} and len(by_task) > len(counts)
+    assert rows_of_spark(built) == rows_of_spark(tap_ops.unified_taps(inputs))
