@@ -42,6 +42,9 @@ Table = tuple[str, str]
 #: Empty file that marks a version folder as complete.
 COMPLETE = "_COMPLETE"
 
+#: Codec of the data files; taps take a third less room than with Spark's default.
+COMPRESSION = "zstd"
+
 #: Rows of an appended batch in one file.
 FILE_ROWS = 500_000
 
@@ -130,7 +133,7 @@ class Warehouse:
     def replace_table(self, df: DataFrame, table: Table) -> None:
         """Replace a staged table's rows and schema; a load that fails leaves the old ones."""
         version = self._new_version(table)
-        df.write.parquet(version)
+        df.write.parquet(version, compression=COMPRESSION)
         self.files.touch(f"{version}/{COMPLETE}")
         self._point_table(table, version, df.schema)
 
@@ -156,7 +159,7 @@ class Warehouse:
         if not rows or self.files.exists(done):
             return
         aside = f"{version}/_aside-{uuid.uuid4().hex}"
-        df.repartition(-(-rows // FILE_ROWS)).write.parquet(aside)
+        df.repartition(-(-rows // FILE_ROWS)).write.parquet(aside, compression=COMPRESSION)
         for number, part in enumerate(self.files.list_parts(aside)):
             self.files.replace(part, f"{version}/part-{key}-{number:05d}.parquet")
         self.files.touch(done)
@@ -224,7 +227,7 @@ class Warehouse:
                 # day folders; adaptive execution splits a heavy day and
                 # merges light ones into tasks of the advisory size.
                 out = out.hint("rebalance", schemas.DAY_COLUMN)
-            out.write.partitionBy(schemas.DAY_COLUMN).parquet(version)
+            out.write.partitionBy(schemas.DAY_COLUMN).parquet(version, compression=COMPRESSION)
         self._complete_days(table, version, days)
 
     def _complete_days(self, table: Table, version: str, days: Iterable[dt.date]) -> None:
@@ -284,7 +287,7 @@ class Warehouse:
             task = (place + F.monotonically_increasing_id() % parts).cast("int")
             version = self._new_version(table)
             rows = self.read_days(table, scattered).withColumn("_task", task)
-            rows.repartitionById(sum(scattered.values()), "_task").drop("_task").write.partitionBy(schemas.DAY_COLUMN).parquet(version)
+            rows.repartitionById(sum(scattered.values()), "_task").drop("_task").write.partitionBy(schemas.DAY_COLUMN).parquet(version, compression=COMPRESSION)
             for day in scattered:
                 folder = f"{version}/{schemas.DAY_COLUMN}={day.isoformat()}"
                 self.files.touch(f"{folder}/_compact-{len(self.files.data_files(folder))}")

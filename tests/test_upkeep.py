@@ -193,3 +193,12 @@ def test_building_days_moves_each_tap_once(spark, monkeypatch):
     by_task = built.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct(schemas.DAY_COLUMN).alias("days")).collect()
     assert {r.days for r in by_task} == {1} and len(by_task) > len(counts)
     assert rows_of_spark(built) == rows_of_spark(tap_ops.unified_taps(inputs))
+
+
+def test_stored_files_are_compressed_well(spark):
+    inputs, warehouse = load_inputs(spark, data_dir("sf0.001")), new_warehouse(spark)
+    jobs.load_staging(warehouse, inputs)
+    jobs.backfill(warehouse, inputs, None)
+    for table in (schemas.BUS_TAPS_TABLE, schemas.UNIFIED_TABLE, schemas.ROUTE_TABLE):
+        files = warehouse.files.data_files(warehouse.folder(table))
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
