@@ -202,3 +202,14 @@ def test_stored_files_are_compressed_well(spark):
     for table in (schemas.BUS_TAPS_TABLE, schemas.UNIFIED_TABLE, schemas.ROUTE_TABLE):
         files = warehouse.files.data_files(warehouse.folder(table))
         assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
+def test_days_are_compared_without_moving_whole_rows(spark, monkeypatch):
+    inputs, warehouse = load_inputs(spark, data_dir("sf0.001")), new_warehouse(spark)
+    jobs.backfill(warehouse, inputs, None)
+    compared, differences = [], upkeep.row_differences
+    monkeypatch.setattr(upkeep, "row_differences", lambda wanted, stored: compared.append(wanted.columns) or differences(wanted, stored))
+    assert upkeep.refresh_stale_days(warehouse, inputs, None).isEmpty()
+    assert compared[0] == [schemas.DAY_COLUMN, "_row"]
+    rows = spark.createDataFrame([(None, "a"), ("a", None), ("", "a"), ("null", "a"), ("a,", "b"), ("a", ",b")], "x string, y string")
+    assert rows.select(upkeep.row_digest(["x", "y"])).distinct().count() == 6
