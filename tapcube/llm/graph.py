@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapcube.llm.tables import staged
+from tapcube.llm.tables import staged, with_small
 
 
 def _ordered(a, b) -> list:
@@ -13,16 +13,16 @@ def _ordered(a, b) -> list:
 
 
 def _hang_larger(links: DataFrame) -> DataFrame:
-    """Hangs the larger neighbours of each node on its least neighbour, or on itself if it is less."""
+    """Hangs the larger neighbours of each node on its least neighbour, or on itself if it is less: one link for each of ``links``."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return links.select(F.col("b").alias("a"), F.col("a").alias("larger")).join(least, "a").select(*_ordered("larger", "m")).distinct()
+    return with_small(links.select(F.col("b").alias("a"), F.col("a").alias("larger")), least, "a", "inner").select(*_ordered("larger", "m"))
 
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
     """Hangs each node and its smaller neighbours on the least of them."""
     least = links.groupBy("a").agg(F.min("b").alias("m"))
-    return links.join(least, "a").select(*_ordered("b", "m")).unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
+    return with_small(links, least, "a", "inner").select(*_ordered("b", "m")).unionByName(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
     to shared storage; the number of steps grows with the logarithm of the
     longest chain of links.
     """
-    links = staged(links.where("a != b").select(*_ordered("a", "b")).distinct(), "links")
+    links = staged(links.where("a != b").select(*_ordered("a", "b")), "links")
     state = None
     while True:
         links = staged(_hang_smaller(staged(_hang_larger(links), "links")), "links")

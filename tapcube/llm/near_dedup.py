@@ -34,6 +34,8 @@ ORDERED = 4
 CROWD = 24
 #: Counters of the table that tells common shingles from rare ones, as a power of two; shingles share them by hash.
 COUNTER_BITS = 18
+#: Rows in which a task hands on its counters.
+COUNTER_BLOCKS = 64
 #: Texts that a task turns into Python objects at a time.
 SLICE = 256
 #: Growth per turn of the number of members of a bucket that the others are compared with.
@@ -122,7 +124,7 @@ def _sketches(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _packed_words(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The word hashes of the texts with those ids, four bytes each, written once."""
+    """The word hashes of the texts with those ids (distinct ones), four bytes each, written once."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,15 +133,15 @@ def _packed_words(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 packed = [word_hashes(spaced_words(t)).astype("<u4").tobytes() for t in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(packed, pa.binary())], ["id", "words"])
 
-    return staged(with_small(docs, staged(ids.distinct(), "named"), "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
+    return staged(with_small(docs, staged(ids, "named"), "id", "left_semi").mapInArrow(hashed, "id long, words binary"), "words")
 
 
 def _shingles(packed: pa.BinaryScalar, shingle: int) -> np.ndarray:
     return shingle_hashes(np.frombuffer(packed.as_buffer(), "<u4").astype(np.uint64), shingle)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Those pairs (a, b) of ids whose texts are similar enough."""
+def _verified(pairs: DataFrame, words: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Those pairs (a, b) of ids whose texts, given by their packed ``words``, are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +151,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, similarity: float
                 keep.append(set_similarity(a, b) >= similarity and aligned_similarity(a, b, similarity) >= similarity)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    words = _packed_words(docs, pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))))
-    both = pairs.join(words.toDF("b", "y"), "b").join(words.toDF("a", "x"), "a")
+    x, y = (with_small(words.toDF(end, name), pairs.select(end), end, "left_semi") for end, name in (("a", "x"), ("b", "y")))
+    both = pairs.join(y, "b").join(x, "a")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
@@ -181,13 +183,18 @@ def _by_rare_shingles(words: DataFrame, shingle: int, similarity: float) -> Data
         for batch in batches:
             for packed in batch.column("words"):
                 np.add.at(counts, _counters(np.unique(_shingles(packed, shingle))), 1)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+        blocks = [(i, block.tobytes()) for i, block in enumerate(counts.reshape(COUNTER_BLOCKS, -1)) if block.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in blocks], pa.int32()), pa.array([b for _, b in blocks], pa.binary())], ["block", "counts"])
 
-    # one row per counter, so at most 2 ** COUNTER_BITS of them
-    totals = words.mapInArrow(counted, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    commonness = np.zeros(1 << COUNTER_BITS, np.uint8)
-    commonness[totals["counter"].to_numpy()] = 4 * np.log2(1 + totals["n"].to_numpy())
+    def added(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_buffer(), np.int64) for c in part["counts"])
+        return pa.table({"block": part["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block int, counts binary"
+    commonness = np.zeros((COUNTER_BLOCKS, (1 << COUNTER_BITS) // COUNTER_BLOCKS), np.uint8)
+    for block, counts in words.mapInArrow(counted, schema).groupBy("block").applyInArrow(added, schema).collect():
+        commonness[block] = 4 * np.log2(1 + np.frombuffer(counts, np.int64))
+    commonness = commonness.ravel()
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,6 +257,7 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
     ``CROWD`` members are compared in full in one turn.
     """
     members = staged(buckets.select("*", F.col("id").alias("class"), *(F.lit(None).cast("long").alias(c) for c in MEMBER[3:]), F.lit(False).alias("small")), "buckets")
+    words = _packed_words(docs, members.select("id").distinct())
     classes = compared = None
     turn = 0
     while not members.isEmpty():
@@ -260,7 +268,7 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = staged(pairs, "pairs")
         compared = pairs if compared is None else compared.unionByName(pairs)
-        links = pairs if pairs.isEmpty() else staged(_verified(pairs, docs, shingle, similarity), "verified")
+        links = pairs if pairs.isEmpty() else staged(_verified(pairs, words, shingle, similarity), "verified")
         members = members.join(leaders.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti")
         if not links.isEmpty():
             known = links if classes is None else links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
@@ -272,7 +280,7 @@ def _linked_classes(buckets: DataFrame, docs: DataFrame, shingle: int, similarit
         if turn == 0:
             crowded = staged(members.where("not small").select("id", "class").distinct(), "crowded")
             if not crowded.isEmpty():
-                rare = _by_rare_shingles(_packed_words(docs, crowded.select("id")), shingle, similarity)
+                rare = _by_rare_shingles(with_small(words, crowded.select("id"), "id", "left_semi"), shingle, similarity)
                 members = _unlike(members.where("small").select(MEMBER).unionByName(rare.join(crowded, "id").select(MEMBER)))
         turn += 1
     return classes

@@ -90,6 +90,20 @@ def test_near_copies_beside_a_very_common_line(spark, monkeypatch):
     assert sum(compared) < 30 * len(texts)  # of 600 * 599 / 2 pairs
 
 
+def test_near_copies_hash_the_words_of_a_text_once(spark, monkeypatch):
+    # made-up texts: most of each is one passage, so they are compared in several turns
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    passage = [word() for _ in range(40)]
+    texts = [" ".join([word() for _ in range(20)] + passage) for _ in range(60)]
+    calls, packed, verified = [], near_dedup._packed_words, near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_packed_words", lambda *a: calls.append("packed") or packed(*a))
+    monkeypatch.setattr(near_dedup, "_verified", lambda *a: calls.append("compared") or verified(*a))
+    got = by_id(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert all(got[i].kept for i in range(60))
+    assert calls.count("packed") == 1 and "compared" in calls
+
+
 def test_similar_texts_share_a_rare_shingle():
     rng = np.random.default_rng(8)
     for _ in range(300):
