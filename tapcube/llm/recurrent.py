@@ -10,6 +10,8 @@ HIDDEN = 32
 WINDOW = 32
 #: Updates that training takes at least; a small sample is read more often.
 LEAST_STEPS = 300
+#: Factors of the inputs of the two gates and of the new state.
+_HALVES = np.array([0.5, 0.5, 1], np.float32)[:, None, None]
 
 
 class Adam:
@@ -43,6 +45,11 @@ def lanes(lengths: np.ndarray, most: int) -> list[list[int]]:
     return out
 
 
+def _rows(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """``values[chosen]`` for a mask of all axes but the last; several times faster on short rows."""
+    return values.reshape(-1, values.shape[-1]).take(np.flatnonzero(chosen), axis=0)
+
+
 class RecurrentModel:
     """Predicts the next output id from all before it.
 
@@ -74,59 +81,67 @@ class RecurrentModel:
 
     def _run(self, inputs: np.ndarray, h: np.ndarray, keep: list | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Hidden states after each row of ``inputs`` (steps x lanes), and the last one."""
-        size, state, table = self.hidden, self.p["state"], self.p["input"]
+        size = self.hidden
+        # gate by gate, so that each one is contiguous; a sigmoid is a tanh of half its input
+        table, state = (np.multiply(self.p[k].reshape(-1, 3, size).transpose(1, 0, 2), _HALVES, order="C") for k in ("input", "state"))
         out = np.empty((*inputs.shape, size + 1), np.float32)
         out[..., size] = 1
         for t, ids in enumerate(inputs):
             if not ids.all():  # a text begins
                 h = h * (ids != 0)[:, None]
-            x, u = table[ids], h @ state
-            gates = x[:, : 2 * size] + u[:, : 2 * size]
-            np.negative(gates, out=gates)
-            np.exp(gates, out=gates)
-            gates += 1
-            np.reciprocal(gates, out=gates)
-            z, r = gates[:, :size], gates[:, size:]
-            new = np.tanh(x[:, 2 * size :] + r * u[:, 2 * size :])
+            x, u = table.take(ids, axis=1), np.matmul(h, state)
+            gates = np.tanh(x[:2] + u[:2])
+            gates *= 0.5
+            gates += 0.5
+            z, r = gates
+            new = np.tanh(x[2] + r * u[2])
             if keep is not None:
-                keep.append((h, z, r, new, u[:, 2 * size :]))
+                keep.append((h, z, r, new, u[2]))
             h = new + z * (h - new)
             out[t, :, :size] = h
         return out, h
 
     def _log_probabilities(self, hidden: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
         """Natural log probabilities of ``targets``; with ``grads``, adds gradients there, also for ``hidden``."""
+        # targets of one class stand together, so that each class works on a slice
         rows = np.arange(len(targets))
+        order = np.argsort(self._class_of(targets).astype(np.int16), kind="stable")
+        hidden, targets = hidden.take(order, axis=0), targets[order]
         classes = self._class_of(targets)
         logits = hidden @ self.p["class"]
         logits -= logits.max(axis=1, keepdims=True)
         chosen = logits[rows, classes]
         np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
+        total = logits @ np.ones(logits.shape[1], np.float32)  # faster than a sum along short rows
         out = chosen - np.log(total)
         if grads is not None:
             logits /= total[:, None]
             logits[rows, classes] -= 1
             grads["class"] += hidden.T @ logits
             grads["hidden"] = logits @ self.p["class"].T
-        order = np.argsort(classes.astype(np.int16), kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(self.classes + 1))
+        bounds = np.searchsorted(classes, np.arange(self.classes + 1))
+        ones = np.ones(self.class_size, np.float32)
         for c in range(self.classes):
-            own = order[bounds[c] : bounds[c + 1]]
-            if len(own):
+            own = slice(bounds[c], bounds[c + 1])
+            states = hidden[own]
+            if len(states):
                 places = targets[own] - c * self.class_size
-                inner = hidden[own] @ self.p["word"][c].T
+                inner = states @ self.p["word"][c].T
                 inner -= inner.max(axis=1, keepdims=True)
-                picked = inner[np.arange(len(own)), places]
+                picked = inner[rows[: len(states)], places]
                 np.exp(inner, out=inner)
-                total = inner.sum(axis=1)
+                total = inner @ ones
                 out[own] += picked - np.log(total)
                 if grads is not None:
                     inner /= total[:, None]
-                    inner[np.arange(len(own)), places] -= 1
-                    grads["word"][c] += inner.T @ hidden[own]
+                    inner[rows[: len(states)], places] -= 1
+                    grads["word"][c] += inner.T @ states
                     grads["hidden"][own] += inner @ self.p["word"][c]
-        return out
+        before = np.empty_like(order)
+        before[order] = rows
+        if grads is not None:
+            grads["hidden"] = grads["hidden"].take(before, axis=0)
+        return out[before]
 
     def _stream(self, sequences: list[np.ndarray], most_lanes: int):
         """Inputs, targets and sequence numbers (steps x lanes); -1 pads the ends of lanes, and ``~id`` is read but not predicted."""
@@ -156,7 +171,7 @@ class RecurrentModel:
         for t in range(0, len(inputs), steps):
             hidden, h = self._run(inputs[t : t + steps], h)
             real = targets[t : t + steps] >= 0
-            logs = self._log_probabilities(hidden[real], targets[t : t + steps][real])
+            logs = self._log_probabilities(_rows(hidden, real), targets[t : t + steps][real])
             out += np.bincount(numbers[t : t + steps][real], weights=logs, minlength=len(out))
         return out
 
@@ -182,25 +197,29 @@ class RecurrentModel:
         real = targets >= 0
         if not real.any():
             return last
-        self._log_probabilities(hidden[real], targets[real], grads)
+        self._log_probabilities(_rows(hidden, real), targets[real], grads)
         above = np.zeros((*targets.shape, size), np.float32)
         above[real] = grads.pop("hidden")[:, :size] / real.sum()
         for k in ("class", "word"):
             grads[k] /= real.sum()
         carried = np.zeros_like(h)
-        to_input = np.empty((*targets.shape, 3 * size), np.float32)
+        back = np.ascontiguousarray(self.p["state"].reshape(size, 3, size).transpose(1, 2, 0))
+        to_new, to_state = np.empty((*targets.shape, size), np.float32), np.empty((3, *targets.shape, size), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             before, z, r, new, u = kept[t]
-            d = above[t] + carried
-            d_new = d * (1 - z) * (1 - new * new)
-            gates = to_input[t]
-            gates[:, :size] = d * (before - new) * z * (1 - z)
-            gates[:, size : 2 * size] = d_new * u * r * (1 - r)
-            gates[:, 2 * size :] = d_new
-            through = np.hstack([gates[:, : 2 * size], d_new * r])
-            grads["state"] += before.T @ through
-            carried = (d * z + through @ self.p["state"].T) * (inputs[t] != 0)[:, None]
+            d, rest = above[t] + carried, 1 - z
+            d_new = np.multiply(d * rest, 1 - new * new, out=to_new[t])
+            np.multiply(d * (before - new), z * rest, out=to_state[0, t])
+            through = np.multiply(d_new, r, out=to_state[2, t])
+            np.multiply(through * u, 1 - r, out=to_state[1, t])
+            carried = d * z
+            for part in np.matmul(to_state[:, t], back):
+                carried += part
+            if not inputs[t].all():
+                carried *= (inputs[t] != 0)[:, None]
+        before = np.concatenate([k[0] for k in kept]).T
+        grads["state"] += np.hstack([before @ part.reshape(-1, size) for part in to_state])
         order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
         ids, starts = np.unique(inputs.ravel()[order], return_index=True)
-        grads["input"][ids] += np.add.reduceat(to_input.reshape(-1, 3 * size)[order], starts)
+        grads["input"][ids] += np.hstack([np.add.reduceat(part.reshape(-1, size).take(order, axis=0), starts) for part in (*to_state[:2], to_new)])
         return last

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tapcube.llm import bpe, chat, contamination, exact_dedup, html_blocks, html_samples, html_text, language, lm_scoring, near_dedup, personal_data, repeated_passages
+from tapcube.llm import bpe, chat, contamination, exact_dedup, html_blocks, html_samples, html_text, language, lm_scoring, near_dedup, personal_data, recurrent, repeated_passages
 from tapcube.llm.graph import components
 
 
@@ -223,6 +223,36 @@ def test_scores_beat_word_counts(spark):
     assert got[2].score > got[2].base_score
 
 
+def test_recurrent_model_against_one_step_at_a_time():
+    model, rng = recurrent.RecurrentModel(100, 5, class_size=16, hidden=8), np.random.default_rng(4)
+    texts = [np.append(rng.integers(1, 105, n), 0) for n in (0, 3, 40, 200)]
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def plain(text):
+        h, total = np.zeros(8), 0.0
+        for before, word in zip([0, *text], text):
+            x, u = model.p["input"][before], h @ model.p["state"]
+            z, r = sigmoid(x[:8] + u[:8]), sigmoid(x[8:16] + u[8:16])
+            h = (1 - z) * np.tanh(x[16:] + r * u[16:]) + z * h
+            scores = [np.append(h, 1) @ model.p["class"]] + ([model.p["word"][word // 16] @ np.append(h, 1)] if word < 100 else [])
+            chosen = [word // 16, word % 16] if word < 100 else [word - 100 + model.classes]
+            total += sum(s[k] - np.log(np.exp(s).sum()) for s, k in zip(scores, chosen))
+        return total
+
+    assert model.score(texts) == pytest.approx([plain(t) for t in texts], rel=1e-5)
+    inputs, targets, _ = model._stream([texts[2][:30]], 1)
+    grads = {k: np.zeros_like(v) for k, v in model.p.items()}
+    model._learn(inputs, targets, np.zeros((1, 8), np.float32), grads)
+    for name, weights in model.p.items():
+        at = np.unravel_index(np.abs(grads[name]).argmax(), weights.shape)
+        kept, losses = weights[at], []
+        for step in (0.01, -0.01):
+            weights[at] = kept + step
+            losses.append(-plain(texts[2][:30]) / 30)
+        weights[at] = kept
+        assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.01)
+
+
 def test_scores_learn_from_all_texts(spark, monkeypatch):
     # one made-up text far longer than the start, and few others: what follows a word is told by the long one alone
     monkeypatch.setattr(lm_scoring, "TASK_TOKENS", 20_000)
