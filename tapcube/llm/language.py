@@ -54,17 +54,17 @@ def features(text: str) -> np.ndarray:
 def fit_svm(x: np.ndarray, y: np.ndarray, seed: int = 0, strength: float = 1e-4) -> np.ndarray:
     """Weights and offset (last) of a linear support vector machine for labels -1 and 1, by averaged subgradient steps."""
     rng, batch = np.random.default_rng(seed), 32
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     weight = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())) * len(y)
-    w, mean, t = np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0
+    w, mean, t = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1), 0
     for _ in range(EPOCHS):
         order = rng.permutation(len(x))
         for i in range(0, len(x), batch):
             rows, t = order[i : i + batch], t + 1
-            wrong = y[rows] * (x[rows] @ w) < 1
+            own = np.hstack([x[rows], np.ones((len(rows), 1))])  # only these rows are held in full width
+            wrong = y[rows] * (own @ w) < 1
             step = 1 / (strength * (t + 1 / strength / 8))
             w *= 1 - step * strength
-            w += step / len(rows) * ((y[rows] * weight[rows] * wrong) @ x[rows])
+            w += step / len(rows) * ((y[rows] * weight[rows] * wrong) @ own)
             mean += (w - mean) * (2 / (t + 1))
     return mean.astype(np.float32)
 
@@ -126,9 +126,10 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["lang", "vector"])
 
     rows = drawn.mapInArrow(vectors, "lang string, vector binary").collect()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["vector"])))
-    x = np.stack([np.frombuffer(r["vector"], np.float16) for r in rows]).astype(np.float32)
+    rows.sort(key=lambda r: (r["lang"], r["vector"]))
+    x = np.stack([np.frombuffer(r["vector"], np.float16) for r in rows])
     langs = np.array([r["lang"] for r in rows])
+    del rows
     names = sorted(set(langs))
     family_of = np.array([FAMILY_OF.get(code, code) for code in langs])
     families = [[n for n in names if FAMILY_OF.get(n, n) == f] for f in sorted(set(family_of))]

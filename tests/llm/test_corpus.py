@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -208,6 +209,15 @@ def test_languages_and_empty_tables(spark, odd):
     assert repeated_passages.without_repeats(nothing).isEmpty()
 
 
+def test_classifiers_are_fitted_without_a_copy_of_their_sample():
+    x = np.random.default_rng(0).random((1000, language.FEATURES)).astype(np.float16)
+    tracemalloc.start()
+    language.fit_svm(x, np.where(x[:, 0] > 0.5, 1.0, -1.0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2
+
+
 def test_languages_are_learned_from_among_copies(spark):
     copies = spark.range(20_000).selectExpr("'de' AS lang", "'der und nicht mit' AS text")
     assert language.fit_languages(copies, 5).families == [["de"]]
