@@ -8,6 +8,8 @@ import numpy as np
 
 HIDDEN = 32
 WINDOW = 32
+#: Rows whose class probabilities are worked out at a time, so that they stay in the processor's cache.
+BLOCK = 1024
 #: Updates that training takes at least; a small sample is read more often.
 LEAST_STEPS = 300
 #: Factors of the inputs of the two gates and of the new state.
@@ -50,6 +52,21 @@ def _rows(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]).take(np.flatnonzero(chosen), axis=0)
 
 
+def _log_softmax(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray, slopes: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probabilities of the ``chosen`` columns of ``states @ weights``; with ``slopes``, also probabilities less the choice."""
+    rows, values = np.arange(len(states)), states @ weights
+    # no state exceeds 1, so small weights cannot overflow and need no shift
+    if not np.abs(weights).sum(axis=0).max() < 60:
+        values -= values.max(axis=1, keepdims=True)
+    picked = values[rows, chosen]
+    np.exp(values, out=values)
+    total = values @ np.ones(values.shape[1], np.float32)  # faster than a sum along short rows
+    if slopes:
+        values *= (1 / total)[:, None]
+        values[rows, chosen] -= 1
+    return picked - np.log(total), values
+
+
 class RecurrentModel:
     """Predicts the next output id from all before it.
 
@@ -104,41 +121,31 @@ class RecurrentModel:
     def _log_probabilities(self, hidden: np.ndarray, targets: np.ndarray, grads: dict | None = None) -> np.ndarray:
         """Natural log probabilities of ``targets``; with ``grads``, adds gradients there, also for ``hidden``."""
         # targets of one class stand together, so that each class works on a slice
-        rows = np.arange(len(targets))
         order = np.argsort(self._class_of(targets).astype(np.int16), kind="stable")
         hidden, targets = hidden.take(order, axis=0), targets[order]
         classes = self._class_of(targets)
-        logits = hidden @ self.p["class"]
-        logits -= logits.max(axis=1, keepdims=True)
-        chosen = logits[rows, classes]
-        np.exp(logits, out=logits)
-        total = logits @ np.ones(logits.shape[1], np.float32)  # faster than a sum along short rows
-        out = chosen - np.log(total)
+        out = np.empty(len(targets), np.float32)
         if grads is not None:
-            logits /= total[:, None]
-            logits[rows, classes] -= 1
-            grads["class"] += hidden.T @ logits
-            grads["hidden"] = logits @ self.p["class"].T
+            grads["hidden"] = np.empty_like(hidden)
+        for start in range(0, len(targets), BLOCK):
+            part = slice(start, start + BLOCK)
+            states, own = hidden[part], classes[part]
+            out[part], rest = _log_softmax(states, self.p["class"], own, grads is not None)
+            if grads is not None:
+                grads["class"] += states.T @ rest
+                grads["hidden"][part] = rest @ self.p["class"].T
         bounds = np.searchsorted(classes, np.arange(self.classes + 1))
-        ones = np.ones(self.class_size, np.float32)
         for c in range(self.classes):
             own = slice(bounds[c], bounds[c + 1])
             states = hidden[own]
             if len(states):
-                places = targets[own] - c * self.class_size
-                inner = states @ self.p["word"][c].T
-                inner -= inner.max(axis=1, keepdims=True)
-                picked = inner[rows[: len(states)], places]
-                np.exp(inner, out=inner)
-                total = inner @ ones
-                out[own] += picked - np.log(total)
+                logs, rest = _log_softmax(states, self.p["word"][c].T, targets[own] - c * self.class_size, grads is not None)
+                out[own] += logs
                 if grads is not None:
-                    inner /= total[:, None]
-                    inner[rows[: len(states)], places] -= 1
-                    grads["word"][c] += inner.T @ states
-                    grads["hidden"][own] += inner @ self.p["word"][c]
+                    grads["word"][c] += rest.T @ states
+                    grads["hidden"][own] += rest @ self.p["word"][c]
         before = np.empty_like(order)
-        before[order] = rows
+        before[order] = np.arange(len(order))
         if grads is not None:
             grads["hidden"] = grads["hidden"].take(before, axis=0)
         return out[before]

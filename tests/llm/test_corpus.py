@@ -263,6 +263,12 @@ def test_recurrent_model_against_one_step_at_a_time():
         assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.01)
 
 
+def test_log_probabilities_with_large_weights():
+    weights = np.array([[50, -50, 0], [60, -60, 0]], np.float32)  # e to the power of 110 is too large for 32 bits
+    logs, _ = recurrent._log_softmax(np.ones((3, 2), np.float32), weights, np.arange(3), False)
+    assert logs == pytest.approx([0, -220, -110])
+
+
 def test_scores_learn_from_all_texts(spark, monkeypatch):
     # one made-up text far longer than the start, and few others: what follows a word is told by the long one alone
     monkeypatch.setattr(lm_scoring, "TASK_TOKENS", 20_000)
